@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import cleaners, marts
+import hashlib
+
+from martforge.model import RAW_TABLES, REPORT_NAMES
+from martforge.operators import cleaners, marts, quality
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
-from martforge.session import run_root, use_utc
+from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
+from martforge.session import database_name, run_root, use_utc
+from martforge.sources import catalog
 from martforge.sources.parquet import overwrite_parquet, overwrite_partitioned
 from martforge.sources.raw import read_raw
 
@@ -125,3 +130,121 @@ def top20_country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top20_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.top_rows(marts.sales_by_category(sales_rows(spark, source_dir)), "total_sales", 20, "category")
+
+
+# --- source checks ----------------------------------------------------------------
+
+def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.labelled_counts({REPORT_NAMES[n]: raw(spark, source_dir, n) for n in RAW_TABLES})
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_orders(raw(spark, source_dir, "customer_orders"), raw(spark, source_dir, "customers"))
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cleaning_audit(
+        {REPORT_NAMES[n]: raw(spark, source_dir, n) for n in RAW_TABLES},
+        {REPORT_NAMES[n]: cleaned(spark, source_dir, n) for n in RAW_TABLES},
+        sales_rows(spark, source_dir),
+    )
+
+
+# --- the published warehouse ----------------------------------------------------------
+
+def warehouse_of(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Where runs over this input publish, and the catalog database they use."""
+    root = f"{run_root(spark, source_dir, AS_OF)}/warehouse"
+    suffix = hashlib.sha1(root.encode()).hexdigest()[:8]
+    return Warehouse(root, f"{database_name(spark)}_{suffix}")
+
+
+def published(spark: SparkSession, source_dir: str) -> Warehouse:
+    use_utc(spark)
+    return ensure_published(spark, source_dir, warehouse_of(spark, source_dir), AS_OF)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return full_refresh(spark, source_dir, warehouse_of(spark, source_dir), AS_OF)
+
+
+def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    names = ("fact_sales", "daily_sales", "customer_sales", "product_sales")
+    return quality.labelled_counts({n: wh.table(spark, n) for n in names}, label="tbl", count="cnt")
+
+
+def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return published(spark, source_dir).table(spark, "fact_sales")
+
+
+def null_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_key_checks(_fact(spark, source_dir))
+
+
+def non_positive_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.non_positive_checks(_fact(spark, source_dir))
+
+
+def line_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.line_total_check(_fact(spark, source_dir))
+
+
+def future_date_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.future_date_check(_fact(spark, source_dir), AS_OF)
+
+
+def _reconcile(spark: SparkSession, source_dir: str, mart: str, column: str, label: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    return quality.reconcile(wh.table(spark, "fact_sales"), wh.table(spark, mart), column, label)
+
+
+def reconcile_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reconcile(spark, source_dir, "daily_sales", "total_sales", "daily_sales_total")
+
+
+def reconcile_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reconcile(spark, source_dir, "customer_sales", "total_spending", "customer_sales_total")
+
+
+def reconcile_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _reconcile(spark, source_dir, "product_sales", "total_sales", "product_sales_total")
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_fact(spark, source_dir))
+
+
+def reconcile_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    return quality.reconcile_all_marts(
+        wh.table(spark, "fact_sales"), {m: wh.table(spark, m) for m in PUBLISHED if m != "fact_sales"}
+    )
+
+
+def validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    return spark.read.parquet(f"{wh.root}/validation_report")
+
+
+def register_external_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    register_warehouse(spark, wh)
+    return catalog.table_columns(spark, wh.database, list(PUBLISHED))
+
+
+def recover_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    catalog.recover_partitions(spark, wh.database, "fact_sales")
+    return catalog.partition_row_counts(spark, wh.database, "fact_sales", "country")
+
+
+def catalog_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    return catalog.table_row_counts(spark, wh.database)
+
+
+def publish_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = published(spark, source_dir)
+    register_warehouse(spark, wh)
+    return catalog.table_row_counts(spark, wh.database, list(PUBLISHED))
