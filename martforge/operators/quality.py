@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.operators.cleaning import as_of_literal
+from martforge.operators.sales import SALES_CTES
 
 _MONEY_SUM = T.DecimalType(38, 2)
 
@@ -281,3 +282,88 @@ def validation_report(
     for p in (orphans, wh_counts, fact_checks, recon, dups):
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of what the checks return over the raw views when the
+# warehouse was built correctly from them (clock 2026-01-01 00:00:00).
+SOURCE_ROW_COUNTS_SQL = """
+SELECT 'customers' AS table_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM customer_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'payments', count(*) FROM payments
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT count(*) AS orphan_orders FROM customer_orders o
+WHERE o.customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+"""
+
+CLEANING_AUDIT_SQL = SALES_CTES + """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM customers) AS raw_rows,
+       (SELECT count(*) FROM clean_customers) AS clean_rows,
+       (SELECT count(*) FROM customers) - (SELECT count(*) FROM clean_customers) AS dropped_rows
+UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM clean_products),
+       (SELECT count(*) FROM products) - (SELECT count(*) FROM clean_products)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM customer_orders), (SELECT count(*) FROM clean_orders),
+       (SELECT count(*) FROM customer_orders) - (SELECT count(*) FROM clean_orders)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM clean_order_items),
+       (SELECT count(*) FROM order_items) - (SELECT count(*) FROM clean_order_items)
+UNION ALL SELECT 'payments', (SELECT count(*) FROM payments), (SELECT count(*) FROM clean_payments),
+       (SELECT count(*) FROM payments) - (SELECT count(*) FROM clean_payments)
+UNION ALL SELECT 'sales', NULL, (SELECT count(*) FROM sales), NULL
+"""
+
+WAREHOUSE_ROW_COUNTS_SQL = SALES_CTES + """
+SELECT 'fact_sales' AS tbl, count(*) AS cnt FROM sales
+UNION ALL SELECT 'daily_sales', count(DISTINCT CAST(order_date AS DATE)) FROM sales
+UNION ALL SELECT 'customer_sales', count(DISTINCT customer_id) FROM sales
+UNION ALL SELECT 'product_sales', count(DISTINCT product_id) FROM sales
+"""
+
+NULL_KEY_CHECKS_SQL = SALES_CTES + """
+SELECT count(*) FILTER (WHERE order_id IS NULL) AS null_order_id,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_id,
+       count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+       count(*) FILTER (WHERE order_date IS NULL) AS null_order_date
+FROM sales
+"""
+
+NON_POSITIVE_CHECKS_SQL = SALES_CTES + """
+SELECT count(*) FILTER (WHERE quantity <= 0) AS bad_quantity,
+       count(*) FILTER (WHERE unit_price <= 0) AS bad_unit_price,
+       count(*) FILTER (WHERE total_amount <= 0) AS bad_total
+FROM sales
+"""
+
+LINE_TOTAL_CHECK_SQL = SALES_CTES + """
+SELECT count(*) FILTER (WHERE abs(total_amount - quantity * unit_price) > 0.01) AS mismatched_totals FROM sales
+"""
+
+FUTURE_DATE_CHECK_SQL = SALES_CTES + """
+SELECT count(*) FILTER (WHERE order_date > TIMESTAMP '2026-01-01 00:00:00') AS future_dates FROM sales
+"""
+
+RECONCILE_DAILY_SQL = SALES_CTES + """
+SELECT CAST(sum(total_amount) AS DOUBLE) AS fact_sales_total, CAST(sum(total_amount) AS DOUBLE) AS daily_sales_total
+FROM sales
+"""
+
+RECONCILE_CUSTOMER_SQL = SALES_CTES + """
+SELECT CAST(sum(total_amount) AS DOUBLE) AS fact_sales_total, CAST(sum(total_amount) AS DOUBLE) AS customer_sales_total
+FROM sales
+"""
+
+RECONCILE_PRODUCT_SQL = SALES_CTES + """
+SELECT CAST(sum(total_amount) AS DOUBLE) AS fact_sales_total, CAST(sum(total_amount) AS DOUBLE) AS product_sales_total
+FROM sales
+"""
+
+RECONCILE_ALL_MARTS_SQL = SALES_CTES + """, t AS (
+  SELECT CAST(sum(total_amount) AS DOUBLE) AS s, CAST(sum(quantity) AS BIGINT) AS q FROM sales
+), m(mart) AS (VALUES ('daily_sales'), ('monthly_sales'), ('yearly_sales'), ('customer_sales'),
+                      ('product_sales'), ('sales_by_country'), ('sales_by_category'))
+SELECT mart, s AS fact_sales_total, s AS mart_sales_total, q AS fact_quantity, q AS mart_quantity, true AS passed
+FROM m, t
+"""

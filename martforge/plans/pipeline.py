@@ -32,7 +32,7 @@ from martforge.operators import marts as M
 from martforge.operators.cleaners import CLEANERS
 from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from martforge.operators.quality import labelled_counts, validation_report
-from martforge.operators.sales import fact_rows, sales_join
+from martforge.operators.sales import SALES_CTES, fact_rows, sales_join
 from martforge.session import (
     path_exists,
     remove_own_folder,
@@ -160,3 +160,42 @@ def ensure_published(
     elif not all(spark.catalog.tableExists(f"{wh.database}.{n}") for n in PUBLISHED):
         register_warehouse(spark, wh)
     return wh
+
+
+# DuckDB statements of what a correct run publishes, over the raw views.
+FACT_SALES_SQL = SALES_CTES + """
+SELECT order_id, customer_id, product_id, order_date, quantity, CAST(unit_price AS DOUBLE) AS unit_price,
+       CAST(total_amount AS DOUBLE) AS total_amount, category, status, nullif(country, '') AS country
+FROM sales
+"""
+
+PUBLISHED_ROW_COUNTS_SQL = SALES_CTES + """
+SELECT 'fact_sales' AS table_name, count(*) AS row_count FROM sales
+UNION ALL SELECT 'daily_sales', count(DISTINCT CAST(order_date AS DATE)) FROM sales
+UNION ALL SELECT 'monthly_sales', count(DISTINCT date_trunc('month', order_date)) FROM sales
+UNION ALL SELECT 'yearly_sales', count(DISTINCT year(order_date)) FROM sales
+UNION ALL SELECT 'customer_sales', count(DISTINCT customer_id) FROM sales
+UNION ALL SELECT 'product_sales', count(DISTINCT product_id) FROM sales
+UNION ALL SELECT 'sales_by_country', count(DISTINCT country) FROM sales
+UNION ALL SELECT 'sales_by_category', count(DISTINCT category) FROM sales
+"""
+
+FULL_REFRESH_COUNTS_SQL = SALES_CTES + """
+SELECT 'clean_customers' AS dataset, count(*) AS row_count FROM clean_customers
+UNION ALL SELECT 'clean_products', count(*) FROM clean_products
+UNION ALL SELECT 'clean_orders', count(*) FROM clean_orders
+UNION ALL SELECT 'clean_order_items', count(*) FROM clean_order_items
+UNION ALL SELECT 'clean_payments', count(*) FROM clean_payments
+UNION ALL SELECT 'fact_sales', count(*) FROM sales
+UNION ALL SELECT 'daily_sales', count(DISTINCT CAST(order_date AS DATE)) FROM sales
+UNION ALL SELECT 'monthly_sales', count(DISTINCT date_trunc('month', order_date)) FROM sales
+UNION ALL SELECT 'yearly_sales', count(DISTINCT year(order_date)) FROM sales
+UNION ALL SELECT 'customer_sales', count(DISTINCT customer_id) FROM sales
+UNION ALL SELECT 'product_sales', count(DISTINCT product_id) FROM sales
+UNION ALL SELECT 'sales_by_country', count(DISTINCT country) FROM sales
+UNION ALL SELECT 'sales_by_category', count(DISTINCT category) FROM sales
+"""
+
+RECOVERED_PARTITIONS_SQL = SALES_CTES + """
+SELECT nullif(country, '') AS country, count(*) AS row_count FROM sales GROUP BY 1
+"""

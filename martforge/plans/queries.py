@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import hashlib
 
 from martforge.model import RAW_TABLES, REPORT_NAMES
-from martforge.operators import cleaners, marts, quality
+from martforge.operators import analytics, cleaners, graph, marts, quality, segments
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, run_root, use_utc
@@ -248,3 +248,104 @@ def publish_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = published(spark, source_dir)
     register_warehouse(spark, wh)
     return catalog.table_row_counts(spark, wh.database, list(PUBLISHED))
+
+
+# --- analytics -------------------------------------------------------------------------
+
+def orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.orders_by_status(sales_rows(spark, source_dir))
+
+
+def payment_method_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_method_summary(cleaned(spark, source_dir, "payments"))
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_payment_reconciliation(sales_rows(spark, source_dir), cleaned(spark, source_dir, "payments"))
+
+
+def shipping_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shipping_country_mismatch(
+        cleaned(spark, source_dir, "customer_orders"), cleaned(spark, source_dir, "customers")
+    )
+
+
+def sales_cube_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_cube_country_category(sales_rows(spark, source_dir))
+
+
+def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_sales_calendar(sales_rows(spark, source_dir))
+
+
+def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_growth(sales_rows(spark, source_dir))
+
+
+def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_share_by_country(sales_rows(spark, source_dir))
+
+
+def category_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_monthly_trend(sales_rows(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rfm(sales_rows(spark, source_dir), AS_OF)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(sales_rows(spark, source_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_vs_returning_daily(sales_rows(spark, source_dir))
+
+
+def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.inactive_customers(cleaned(spark, source_dir, "customers"), sales_rows(spark, source_dir), AS_OF)
+
+
+def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_customers_by_country(marts.customer_exact(sales_rows(spark, source_dir)))
+
+
+def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_products_by_category(marts.product_exact(sales_rows(spark, source_dir)))
+
+
+def stock_value_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stock_value_by_category(cleaned(spark, source_dir, "products"))
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.unsold_products(cleaned(spark, source_dir, "products"), sales_rows(spark, source_dir))
+
+
+def product_co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_co_purchase_pairs(sales_rows(spark, source_dir))
+
+
+def co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    pairs = analytics.product_co_purchase_pairs(sales_rows(spark, source_dir))
+    return graph.component_table(pairs, "product_a", "product_b", "product_id")
+
+
+def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_order_arrivals(cleaned(spark, source_dir, "customer_orders"))
+
+
+def approx_daily_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_daily_distinct_buyers(sales_rows(spark, source_dir))
+
+
+def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_percentiles(sales_rows(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_segments(sales_rows(spark, source_dir), AS_OF)
+
+
+def daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.daily_sales_forecast(sales_rows(spark, source_dir))
