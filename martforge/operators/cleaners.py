@@ -171,3 +171,11 @@ CLEAN_TABLES_CTES = (
     "clean_order_items AS (" + CLEAN_ORDER_ITEMS_SQL + "),\n"
     "clean_payments AS (" + CLEAN_PAYMENTS_SQL + ")"
 )
+
+# Clean customers as a country-partitioned folder reads them back: country
+# last, and the empty string as NULL.
+PARTITIONED_CLEAN_CUSTOMERS_SQL = (
+    "SELECT customer_id, first_name, last_name, email, city, signup_date, nullif(country, '') AS country FROM ("
+    + CLEAN_CUSTOMERS_SQL
+    + ") c"
+)

@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 import hashlib
 
 from martforge.model import RAW_TABLES, REPORT_NAMES
-from martforge.operators import analytics, cleaners, graph, marts, quality, segments
+from martforge.model import RAW_SCHEMAS
+from martforge.operators import analytics, cleaners, generate, graph, marts, quality, segments
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, run_root, use_utc
-from martforge.sources import catalog
+from martforge.plans import io as source_jobs
+from martforge.sources import catalog, jdbc
+from martforge.sources.csv import land_csv, scan_csv
 from martforge.sources.parquet import overwrite_parquet, overwrite_partitioned
 from martforge.sources.raw import read_raw
 
 AS_OF = "2026-01-01 00:00:00"
+SEED = 42
+JDBC_URL_CONF = "martforge.jdbc.url"
+# An in-process database: it lives inside this Spark application's JVM and
+# opens no port.
+DEFAULT_JDBC_URL = "jdbc:derby:memory:martforge_source;create=true"
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -349,3 +357,80 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.daily_sales_forecast(sales_rows(spark, source_dir))
+
+
+# --- sources and sinks ---------------------------------------------------------------------
+
+def jdbc_url(spark: SparkSession) -> str:
+    return spark.conf.get(JDBC_URL_CONF, None) or DEFAULT_JDBC_URL
+
+
+def csv_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land raw customers as headerless CSV and read them back by position."""
+    path = f"{run_root(spark, source_dir, AS_OF)}/landing/customers"
+    land_csv(raw(spark, source_dir, "customers"), path)
+    return scan_csv(spark, path, RAW_SCHEMAS["customers"])
+
+
+def parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{run_root(spark, source_dir, AS_OF)}/parquet_overwrite/clean_customers"
+    return overwrite_parquet(cleaned(spark, source_dir, "customers"), path)
+
+
+def parquet_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{run_root(spark, source_dir, AS_OF)}/parquet_partitioned/clean_customers"
+    return overwrite_partitioned(cleaned(spark, source_dir, "customers"), path, "country")
+
+
+def jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load clean products into the source database and read the table back."""
+    url = jdbc_url(spark)
+    jdbc.jdbc_load(
+        cleaned(spark, source_dir, "products"), url, "clean_products", "product_id",
+        source_jobs.SOURCE_COLUMN_TYPES["products"],
+    )
+    return jdbc.read_table(spark, url, "clean_products")
+
+
+def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    sources = {REPORT_NAMES[n]: raw(spark, source_dir, n) for n in RAW_TABLES}
+    return source_jobs.extract_and_land(spark, sources, f"{run_root(spark, source_dir, AS_OF)}/landing")
+
+
+def source_counts(spark: SparkSession, source_dir: str) -> dict[str, int]:
+    """Row counts of the given tables, as sizes for the generators (one payment per order)."""
+    n = {REPORT_NAMES[t]: raw(spark, source_dir, t).count() for t in RAW_TABLES}
+    n["payments"] = n["orders"]
+    return n
+
+
+def generate_and_load_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_jobs.generate_and_load_source(spark, jdbc_url(spark), source_counts(spark, source_dir), SEED, AS_OF)
+
+
+def gen_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.gen_customers(spark, raw(spark, source_dir, "customers").count(), SEED, AS_OF)
+
+
+def gen_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.gen_products(spark, raw(spark, source_dir, "products").count(), SEED)
+
+
+def gen_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.gen_orders(
+        spark, raw(spark, source_dir, "customer_orders").count(), raw(spark, source_dir, "customers").count(), SEED, AS_OF
+    )
+
+
+def gen_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.gen_order_items(
+        spark,
+        raw(spark, source_dir, "order_items").count(),
+        raw(spark, source_dir, "customer_orders").count(),
+        raw(spark, source_dir, "products").count(),
+        SEED,
+    )
+
+
+def gen_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.gen_payments(spark, raw(spark, source_dir, "payments").count(), SEED, AS_OF)
