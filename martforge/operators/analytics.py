@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from martforge.functions import round_half_up_div, sum_exact, to_double
 from martforge.operators.cleaners import CLEAN_TABLES_CTES
 from martforge.operators.cleaning import as_of_literal
-from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, fits_broadcast, lookup_join
+from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
 from martforge.operators.marts import daily_exact, monthly_exact, order_grain
 from martforge.operators.sales import SALES_CTES
 
@@ -313,7 +313,10 @@ def product_co_purchase_pairs(sales: DataFrame, min_orders: int = 2, block: int
     """
     lines = sales.select("order_id", "product_id").distinct()
     frequent = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
-    lines = lookup_join(lines, frequent.select("product_id"), "product_id", "left_semi")
+    # The frequent set is derived from all sales rows, so it is not probed
+    # ahead; AQE broadcasts it once its measured size is known, and otherwise
+    # splits skewed partitions of the sort-merge semi join.
+    lines = lines.join(frequent.select("product_id"), "product_id", "left_semi")
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     blocks = lines.join(sizes, "order_id").select(
         "order_id",
@@ -355,7 +358,8 @@ def late_order_arrivals(orders: DataFrame, block_size: int = 1 << 20, min_lag_da
     prefix = summaries.select("block", F.max("block_max").over(earlier).alias("before_block"))
     inside = Window.partitionBy("block").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
     running = o.withColumn("before_in_block", F.max("order_date").over(inside))
-    joined = lookup_join(running, prefix, "block", "inner")
+    # One summary row per block; AQE broadcasts it after measuring it.
+    joined = running.join(prefix, "block", "inner")
     latest_before = F.greatest("before_in_block", "before_block")
     lag = F.unix_micros(latest_before) - F.unix_micros(F.col("order_date"))
     day = 86_400_000_000
@@ -373,7 +377,8 @@ def approx_daily_distinct_buyers(sales: DataFrame, rsd: float = 0.01, exact_up_t
     days = sales.select(F.to_date("order_date").alias("sales_date"), "customer_id")
     est = days.groupBy("sales_date").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
     small = est.where(F.col("est") <= exact_up_to).select("sales_date")
-    small_rows = days.join(F.broadcast(small) if fits_broadcast(small) else small, "sales_date", "left_semi")
+    # At most one row per calendar day; AQE broadcasts it after measuring it.
+    small_rows = days.join(small, "sales_date", "left_semi")
     exact = small_rows.distinct().groupBy("sales_date").agg(F.count(F.lit(1)).alias("exact"))
     return est.join(exact, "sales_date", "left").select(
         "sales_date", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("estimated_buyers")

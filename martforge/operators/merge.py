@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.cleaners import clean_orders
-from martforge.operators.joins import lookup_join
 from martforge.session import path_exists, remove_own_folder, staging_dir
 
 MONTH = "order_month"
@@ -50,17 +49,15 @@ def merge_orders(spark: SparkSession, path: str, raw_extract: DataFrame, as_of:
     keys = incoming.select("order_id")
     moved_from = current.join(keys, "order_id", "left_semi").select(MONTH)
     months = incoming.select(MONTH).union(moved_from).distinct()
-    touched = lookup_join(current, months, MONTH, "left_semi")
+    touched = current.join(months, MONTH, "left_semi")
     kept = touched.join(keys, "order_id", "left_anti")
     staged = staging_dir(spark, "merge")
     try:
         kept.unionByName(incoming).write.partitionBy(MONTH).parquet(staged)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            spark.read.parquet(staged).select(*columns, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            spark.read.parquet(staged).select(*columns, MONTH).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+        )
     finally:
         remove_own_folder(spark, staged)
     return read_orders_table(spark, path)

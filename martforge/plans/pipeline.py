@@ -21,6 +21,7 @@ all stages and replaces every output wholly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -49,6 +50,15 @@ CLEAN_OF = dict(zip(RAW_TABLES, CLEAN_NAMES))
 DONE_MARKER = "_PUBLISHED"
 
 
+def run_concurrently(jobs: list) -> None:
+    """Run independent Spark jobs from several driver threads, so small jobs
+    share the cluster instead of queueing behind each other; the first error
+    is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 8))) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where a run publishes: a folder root and a catalog database."""
@@ -106,12 +116,14 @@ def full_refresh(
 
     raw = read_all_raw(spark, raw_dir)
     observed: dict[str, tuple[Observation, Observation]] = {}
+    writes = []
     for name, df in raw.items():
         seen_raw, seen_clean = Observation(f"raw_{name}"), Observation(f"clean_{name}")
         counted = df.observe(seen_raw, F.count(F.lit(1)).alias("rows"))
         cleaned = CLEANERS[name](counted, as_of).observe(seen_clean, F.count(F.lit(1)).alias("rows"))
-        cleaned.write.mode("overwrite").parquet(wh.path(CLEAN_OF[name]))
+        writes.append(lambda d=cleaned, n=name: d.write.mode("overwrite").parquet(wh.path(CLEAN_OF[n])))
         observed[name] = (seen_raw, seen_clean)
+    run_concurrently(writes)
     clean = {name: spark.read.parquet(wh.path(CLEAN_OF[name])) for name in RAW_TABLES}
 
     staged = staging_dir(spark, "sales")
@@ -120,10 +132,11 @@ def full_refresh(
             clean["order_items"], clean["customer_orders"], clean["products"], clean["customers"], limits
         ).write.parquet(staged)
         sales = spark.read.parquet(staged)
-        fact = overwrite_partitioned(fact_rows(sales), wh.path("fact_sales"), "country")
-        published = {"fact_sales": fact}
-        for name, mart in build_marts(sales).items():
-            published[name] = overwrite_parquet(mart, wh.path(name))
+        marts = build_marts(sales)
+        run_concurrently(
+            [lambda: overwrite_partitioned(fact_rows(sales), wh.path("fact_sales"), "country")]
+            + [lambda n=name, m=mart: m.write.mode("overwrite").parquet(wh.path(n)) for name, mart in marts.items()]
+        )
     finally:
         remove_own_folder(spark, staged)
 

@@ -16,7 +16,7 @@ def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, column: str, max_files_per_value: int | None = None) -> DataFrame:
+def overwrite_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the whole folder with one sub-folder per value of ``column``.
 
     Static overwrite removes partitions the new data lacks. Rows are first
@@ -26,12 +26,10 @@ def overwrite_partitioned(df: DataFrame, path: str, column: str, max_files_per_v
     and an empty string reads back as NULL.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.hint("rebalance", column).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    )
     schema = T.StructType([f for f in df.schema.fields if f.name != column] + [T.StructField(column, T.StringType())])
     return read_partitioned(spark, path, schema)
 
