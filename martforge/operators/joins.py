@@ -47,19 +47,18 @@ def _row_width(df: DataFrame):
     return total.cast("long")
 
 
-def fits_broadcast(df: DataFrame, limits: JoinLimits = DEFAULT_LIMITS) -> bool:
-    """Measure a dimension: True when its rows and bytes are under the limits.
+def fits_broadcast(df: DataFrame, limits: JoinLimits = DEFAULT_LIMITS, byte_slack: float = 1.0) -> bool:
+    """Measure a dimension: True when its rows and ``byte_slack`` times its
+    bytes are under the limits.
 
-    Scans at most ``max_broadcast_rows + 1`` rows, so a large table is rejected
-    without being read whole.
+    One distributed aggregate (partial counts and sums in every task), so no
+    rows move to a single task however large the table is.
     """
     if limits.max_broadcast_rows <= 0:
         return False
-    probe = df.limit(limits.max_broadcast_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("bytes")
-    ).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("bytes")).first()
     n, size = probe["n"], probe["bytes"] or 0
-    return n <= limits.max_broadcast_rows and size <= limits.max_broadcast_bytes
+    return n <= limits.max_broadcast_rows and size * byte_slack <= limits.max_broadcast_bytes
 
 
 def hot_keys(big: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> list:
@@ -99,9 +98,16 @@ def lookup_join(
     key: str,
     how: str = "inner",
     limits: JoinLimits = DEFAULT_LIMITS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``: broadcast when measured
-    small, otherwise a shuffle join with hot keys salted."""
-    if fits_broadcast(dim, limits):
+    small, otherwise a shuffle join with hot keys salted.
+
+    ``bound`` may name a cheaper table known to be at least as large as
+    ``dim`` (such as the raw table a cleaned dimension was derived from: cleaning
+    never adds rows); it is measured instead, with its bytes doubled for slack.
+    """
+    fits = fits_broadcast(bound, limits, byte_slack=2.0) if bound is not None else fits_broadcast(dim, limits)
+    if fits:
         return big.join(F.broadcast(dim), key, how)
     return salted_join(big, dim, key, how, hot_keys(big, key, limits), limits.salts)

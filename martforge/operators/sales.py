@@ -35,15 +35,19 @@ def sales_join(
     products: DataFrame,
     customers: DataFrame,
     limits: JoinLimits = DEFAULT_LIMITS,
+    bounds: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per clean line whose order, product and order's customer are all
     clean, with ``total_amount = quantity * unit_price`` exact to the cent.
 
     No status filter: cancelled and pending orders are sales. ``country`` is the
-    customer's; repeated (order_id, product_id) pairs stay.
+    customer's; repeated (order_id, product_id) pairs stay. ``bounds`` may hold
+    the raw ``products`` and ``customers`` the dimensions were cleaned from, to
+    size the broadcast without running the cleaning twice.
     """
-    lines = lookup_join(items, products, "product_id", "inner", limits)
-    buyers = lookup_join(orders, customers, "customer_id", "inner", limits)
+    bounds = bounds or {}
+    lines = lookup_join(items, products, "product_id", "inner", limits, bounds.get("products"))
+    buyers = lookup_join(orders, customers, "customer_id", "inner", limits, bounds.get("customers"))
     joined = lines.join(buyers, "order_id", "inner")
     return joined.select(
         *[
