@@ -399,6 +399,68 @@ def approx_order_value_percentiles(sales: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+
+# --- further shop analytics ---------------------------------------------------------------
+
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Orders per calendar month by basket size (distinct products on the order).
+
+    The per-order count runs on the sales rows as they leave the join,
+    already partitioned by order_id.
+    """
+    per_order = sales.groupBy("order_id").agg(
+        F.any_value("order_date").alias("order_date"), F.count_distinct("product_id").alias("basket_size")
+    )
+    return per_order.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), "basket_size"
+    ).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def payment_failure_rate(payments: DataFrame) -> DataFrame:
+    """Per payment method (trimmed, lower-cased) and month of payment: payments,
+    failed payments and their share. Payments without a date form a month of
+    their own (NULL year and month)."""
+    method = F.lower(F.trim("payment_method")).alias("payment_method")
+    agg = payments.groupBy(
+        method, F.year("payment_date").alias("year"), F.month("payment_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("payments"), F.count_if(F.col("payment_status") == "failed").alias("failed"))
+    return agg.withColumn("failure_rate", F.col("failed") / F.col("payments"))
+
+
+def sales_by_shipping_country(sales: DataFrame) -> DataFrame:
+    """Orders, units and sales per shipping destination (trimmed of spaces),
+    beside the customer-country mart."""
+    per_order = sales.groupBy("order_id").agg(
+        F.any_value(F.trim("shipping_country")).alias("shipping_country"),
+        F.sum("quantity").alias("quantity"),
+        sum_exact("total_amount").alias("sales"),
+    )
+    return per_order.groupBy("shipping_country").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        to_double(F.sum("sales")).alias("total_sales"),
+    )
+
+
+def repeat_purchase_interval(sales: DataFrame) -> DataFrame:
+    """How often a customer's next order comes 0, 1, 2, ... calendar days
+    after the previous one.
+
+    Orders are first reduced to one row per (customer, day) with its order
+    count, which the calendar bounds, so the per-customer window never holds
+    more rows than there are days, however many orders one customer places.
+    A day with n orders contributes n - 1 zero-day intervals.
+    """
+    days = order_grain(sales).groupBy("customer_id", F.to_date("order_date").alias("d")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("customer_id").orderBy("d")
+    gaps = days.select(F.datediff("d", F.lag("d").over(w)).alias("interval_days"), "n")
+    same_day = gaps.where(F.col("n") > 1).select(F.lit(0).alias("interval_days"), (F.col("n") - 1).alias("k"))
+    next_day = gaps.where(F.col("interval_days").isNotNull()).select("interval_days", F.lit(1).cast("long").alias("k"))
+    return same_day.unionByName(next_day).groupBy("interval_days").agg(F.sum("k").cast("long").alias("occurrences"))
+
+
 # DuckDB statements of the analytics with a fixed answer, over the raw views
 # (clock 2026-01-01 00:00:00). Tests compare the Spark operators with them.
 
@@ -567,3 +629,32 @@ SELECT order_id, order_date,
        CAST(floor((epoch_us(before) - epoch_us(order_date)) / 86400000000) AS INTEGER) AS lag_days
 FROM r WHERE epoch_us(before) - epoch_us(order_date) > 86400000000
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = SALES_CTES + """, o AS (
+  SELECT order_id, any_value(order_date) AS d, count(DISTINCT product_id) AS basket_size FROM sales GROUP BY order_id
+)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, basket_size, count(*) AS orders
+FROM o GROUP BY 1, 2, 3
+"""
+
+PAYMENT_FAILURE_RATE_SQL = "WITH " + CLEAN_TABLES_CTES + """
+SELECT lower(trim(payment_method, ' ')) AS payment_method, CAST(year(payment_date) AS INTEGER) AS year,
+       CAST(month(payment_date) AS INTEGER) AS month, count(*) AS payments,
+       count(*) FILTER (WHERE payment_status = 'failed') AS failed,
+       count(*) FILTER (WHERE payment_status = 'failed') / count(*) AS failure_rate
+FROM clean_payments GROUP BY 1, 2, 3
+"""
+
+SALES_BY_SHIPPING_COUNTRY_SQL = SALES_CTES + """
+SELECT trim(shipping_country, ' ') AS shipping_country, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(total_amount) AS DOUBLE) AS total_sales
+FROM sales GROUP BY 1
+"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = SALES_CTES + """, o AS (
+  SELECT DISTINCT order_id, customer_id, CAST(order_date AS DATE) AS d FROM sales
+), g AS (
+  SELECT date_diff('day', lag(d) OVER (PARTITION BY customer_id ORDER BY d, order_id), d) AS interval_days FROM o
+)
+SELECT interval_days, count(*) AS occurrences FROM g WHERE interval_days IS NOT NULL GROUP BY 1
+"""

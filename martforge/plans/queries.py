@@ -341,6 +341,22 @@ def co_purchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.component_table(pairs, "product_a", "product_b", "product_id")
 
 
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(sales_rows(spark, source_dir))
+
+
+def payment_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_failure_rate(cleaned(spark, source_dir, "payments"))
+
+
+def sales_by_shipping_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_shipping_country(sales_rows(spark, source_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_interval(sales_rows(spark, source_dir))
+
+
 def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_order_arrivals(cleaned(spark, source_dir, "customer_orders"))
 
