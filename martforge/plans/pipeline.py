@@ -158,6 +158,9 @@ def full_refresh(
     return labelled_counts(datasets, label="dataset", count="row_count")
 
 
+_PUBLISHED_IN_APP: set[tuple[str, str]] = set()
+
+
 def ensure_published(
     spark: SparkSession,
     raw_dir: str,
@@ -165,11 +168,13 @@ def ensure_published(
     as_of: str | datetime,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> Warehouse:
-    """Publish once per root: run the refresh unless a finished run is there,
-    then make sure the catalog knows its tables (a new session starts with an
-    empty built-in catalog)."""
-    if not path_exists(spark, f"{wh.root}/{DONE_MARKER}"):
+    """Publish a root once per Spark application: the first call runs the
+    refresh, later calls only make sure the catalog still knows the tables.
+    Output left by an earlier application is never trusted."""
+    key = (spark.sparkContext.applicationId, wh.root)
+    if key not in _PUBLISHED_IN_APP or not path_exists(spark, f"{wh.root}/{DONE_MARKER}"):
         full_refresh(spark, raw_dir, wh, as_of, limits)
+        _PUBLISHED_IN_APP.add(key)
     elif not all(spark.catalog.tableExists(f"{wh.database}.{n}") for n in PUBLISHED):
         register_warehouse(spark, wh)
     return wh
