@@ -90,3 +90,13 @@ def test_generators_do_not_depend_on_partitioning(spark):
     assert str(stats[0]) >= "2024-01-01" and str(stats[1]) < "2026-01-01" and 0.45 < stats[2] < 0.55
     prices = generate.gen_products(spark, 2000, seed=1).agg(F.min("price"), F.max("price")).first()
     assert Decimal("5.00") <= prices[0] and prices[1] <= Decimal("2000.00")
+
+
+def test_scale_settings_bound_task_counts():
+    from martforge.tuning import MAX_INPUT_SPLITS, MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    small = scale_settings(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    huge = scale_settings(100 * 1024 ** 4)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert 100 * 1024 ** 4 / int(huge["spark.sql.files.maxPartitionBytes"]) <= MAX_INPUT_SPLITS
