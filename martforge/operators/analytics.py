@@ -28,6 +28,7 @@ from martforge.operators.cleaning import as_of_literal
 from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
 from martforge.operators.marts import daily_exact, monthly_exact, order_grain
 from martforge.operators.sales import SALES_CTES
+from martforge.session import checkpoint_root
 
 _DEC = T.DecimalType(38, 2)
 
@@ -183,8 +184,7 @@ def category_share_by_country(sales: DataFrame) -> DataFrame:
 
 def category_monthly_trend(sales: DataFrame) -> DataFrame:
     """Orders, units and sales per category and calendar month."""
-    per_order = sales.groupBy("order_id", "category").agg(
-        F.any_value("order_date").alias("order_date"),
+    per_order = sales.groupBy("order_id", "category", "order_date").agg(
         F.sum("quantity").alias("q"),
         sum_exact("total_amount").alias("s"),
     )
@@ -311,7 +311,10 @@ def product_co_purchase_pairs(sales: DataFrame, min_orders: int = 2, block: int
     tasks, each forming at most ``block x block`` pairs. Pair counts are
     partially aggregated in each task before the shuffle.
     """
-    lines = sales.select("order_id", "product_id").distinct()
+    # Used three times below, so it is checkpointed once instead of recomputing
+    # the sales join for each use.
+    checkpoint_root(sales.sparkSession)
+    lines = sales.select("order_id", "product_id").distinct().checkpoint()
     frequent = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     # The frequent set is derived from all sales rows, so it is not probed
     # ahead; AQE broadcasts it once its measured size is known, and otherwise
@@ -408,9 +411,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     The per-order count runs on the sales rows as they leave the join,
     already partitioned by order_id.
     """
-    per_order = sales.groupBy("order_id").agg(
-        F.any_value("order_date").alias("order_date"), F.count_distinct("product_id").alias("basket_size")
-    )
+    per_order = sales.groupBy("order_id", "order_date").agg(F.count_distinct("product_id").alias("basket_size"))
     return per_order.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"), "basket_size"
     ).agg(F.count(F.lit(1)).alias("orders"))
@@ -430,8 +431,7 @@ def payment_failure_rate(payments: DataFrame) -> DataFrame:
 def sales_by_shipping_country(sales: DataFrame) -> DataFrame:
     """Orders, units and sales per shipping destination (trimmed of spaces),
     beside the customer-country mart."""
-    per_order = sales.groupBy("order_id").agg(
-        F.any_value(F.trim("shipping_country")).alias("shipping_country"),
+    per_order = sales.groupBy("order_id", F.trim("shipping_country").alias("shipping_country")).agg(
         F.sum("quantity").alias("quantity"),
         sum_exact("total_amount").alias("sales"),
     )

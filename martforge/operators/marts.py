@@ -18,12 +18,14 @@ from martforge.operators.sales import SALES_CTES
 
 
 def order_grain(sales: DataFrame) -> DataFrame:
-    """One row per order: its attributes, units and exact sales."""
-    return sales.groupBy("order_id").agg(
-        F.any_value("customer_id").alias("customer_id"),
-        F.any_value("order_date").alias("order_date"),
-        F.any_value("status").alias("status"),
-        F.any_value("country").alias("country"),
+    """One row per order: its attributes, units and exact sales.
+
+    The attributes depend on order_id alone, so grouping by them too gives the
+    same groups while keeping a hash aggregate (a string carried by
+    ``any_value`` would force a sort-based one); the rows' partitioning by
+    order_id still satisfies the grouping, so no shuffle is added.
+    """
+    return sales.groupBy("order_id", "customer_id", "order_date", "status", "country").agg(
         F.sum("quantity").alias("quantity"),
         sum_exact("total_amount").alias("sales"),
     )
@@ -106,16 +108,14 @@ def customer_exact(sales: DataFrame) -> DataFrame:
     order), so the reseller's many lines reach the customer step as one row
     per order, and partial aggregation shrinks them again before the shuffle.
     """
-    per_order = sales.groupBy("order_id").agg(
-        F.any_value("customer_id").alias("customer_id"),
-        F.any_value(full_name("first_name", "last_name")).alias("customer_name"),
-        F.any_value("country").alias("country"),
+    per_order = sales.groupBy(
+        "order_id", "customer_id", full_name("first_name", "last_name").alias("customer_name"), "country"
+    ).agg(
         F.sum("quantity").alias("quantity"),
         sum_exact("total_amount").alias("sales"),
     )
-    return per_order.groupBy("customer_id").agg(
-        F.any_value("customer_name").alias("customer_name"),
-        F.any_value("country").alias("country"),
+    # Name and country depend on customer_id alone (see order_grain).
+    return per_order.groupBy("customer_id", "customer_name", "country").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("sales").alias("spending"),
@@ -135,9 +135,9 @@ def customer_sales(sales: DataFrame) -> DataFrame:
 
 
 def product_exact(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("product_id").agg(
-        F.any_value("product_name").alias("product_name"),
-        F.any_value("category").alias("category"),
+    """Per sold product: name, category, units and exact sales (name and
+    category depend on product_id alone, see order_grain)."""
+    return sales.groupBy("product_id", "product_name", "category").agg(
         F.sum("quantity").alias("total_quantity"),
         sum_exact("total_amount").alias("sales"),
     )
