@@ -148,3 +148,13 @@ def test_top_k_per_group_ties_and_hot_group(spark):
         ranked = sorted([r for r in rows if r[1] == cat], key=lambda r: (-r[2], r[0]))[:3]
         want += [(cat, i + 1, r[0]) for i, r in enumerate(ranked)]
     assert got == want
+
+
+def test_salting_spreads_a_hot_key_over_tasks(spark):
+    # A made-up table in which one key holds a third of all rows.
+    big = spark.createDataFrame([(i, 1 if i % 3 == 0 else i) for i in range(3000)], "id long, k long").repartition(8)
+    dim = spark.createDataFrame([(k, f"c{k}") for k in range(3000)], "k long, name string")
+    limits = JoinLimits(max_broadcast_rows=0, sample_fraction=1.0, hot_share=0.05, salts=8)
+    joined = lookup_join(big, dim, "k", "inner", limits)
+    spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert joined.count() == 3000 and spread >= 4

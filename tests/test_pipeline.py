@@ -1,6 +1,8 @@
 """The full refresh publishes, registers and validates; a rerun is identical.
 Plans keep the work in the JVM and push filters to the scans."""
 
+from pyspark.sql import functions as F
+
 from martforge.plans import queries as Q
 from martforge.plans.pipeline import PUBLISHED
 
@@ -31,3 +33,35 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     scan = _plan(Q.raw(spark, src, "customers").where("customer_id = 5").select("email"))
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,5)]" in scan
     assert "ReadSchema: struct<customer_id:bigint,email:string>" in scan
+
+
+def test_a_failed_refresh_shows_no_partial_tables_and_a_rerun_completes(spark, data_root, monkeypatch):
+    import martforge.plans.pipeline as P
+
+    src = f"{data_root}/sf0.001"
+    wh = P.Warehouse(f"{spark.conf.get('spark.sql.warehouse.dir')}/failing", "failing_dw")
+    P.full_refresh(spark, src, wh, Q.AS_OF)
+    real = P.build_marts
+
+    def broken(sales):
+        marts = real(sales)
+        # Dividing by zero fails in the tasks (ANSI mode) while the marts are written.
+        marts["yearly_sales"] = marts["yearly_sales"].withColumn("total_orders", F.col("total_orders") / F.lit(0))
+        return marts
+
+    monkeypatch.setattr(P, "build_marts", broken)
+    try:
+        P.full_refresh(spark, src, wh, Q.AS_OF)
+        raise AssertionError("the refresh should have failed")
+    except Exception as e:
+        assert "should have failed" not in str(e)
+    assert not any(spark.catalog.tableExists(f"failing_dw.{n}") for n in P.PUBLISHED)
+    monkeypatch.setattr(P, "build_marts", real)
+    counts = {r.dataset: r.row_count for r in P.full_refresh(spark, src, wh, Q.AS_OF).collect()}
+    assert all(spark.catalog.tableExists(f"failing_dw.{n}") for n in P.PUBLISHED)
+    assert counts["yearly_sales"] == spark.table("failing_dw.yearly_sales").count()
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, data_root):
+    plan = _plan(Q.top_customers_by_country(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
