@@ -99,6 +99,7 @@ def lookup_join(
     how: str = "inner",
     limits: JoinLimits = DEFAULT_LIMITS,
     bound: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``: broadcast when measured
     small, otherwise a shuffle join with hot keys salted.
@@ -106,8 +107,11 @@ def lookup_join(
     ``bound`` may name a cheaper table known to be at least as large as
     ``dim`` (such as the raw table a cleaned dimension was derived from: cleaning
     never adds rows); it is measured instead, with its bytes doubled for slack.
+    ``sample_from`` may name a cheaper table with the big side's key
+    distribution (its raw source) in which to look for hot keys.
     """
     fits = fits_broadcast(bound, limits, byte_slack=2.0) if bound is not None else fits_broadcast(dim, limits)
     if fits:
         return big.join(F.broadcast(dim), key, how)
-    return salted_join(big, dim, key, how, hot_keys(big, key, limits), limits.salts)
+    hot = hot_keys(sample_from if sample_from is not None else big, key, limits)
+    return salted_join(big, dim, key, how, hot, limits.salts)

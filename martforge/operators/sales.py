@@ -42,12 +42,13 @@ def sales_join(
 
     No status filter: cancelled and pending orders are sales. ``country`` is the
     customer's; repeated (order_id, product_id) pairs stay. ``bounds`` may hold
-    the raw ``products`` and ``customers`` the dimensions were cleaned from, to
-    size the broadcast without running the cleaning twice.
+    the raw tables the inputs were cleaned from (``products``, ``customers``,
+    ``order_items``, ``orders``): the raw dimensions size the broadcast and the
+    raw facts are sampled for hot keys, so the cleaning does not run twice.
     """
     bounds = bounds or {}
-    lines = lookup_join(items, products, "product_id", "inner", limits, bounds.get("products"))
-    buyers = lookup_join(orders, customers, "customer_id", "inner", limits, bounds.get("customers"))
+    lines = lookup_join(items, products, "product_id", "inner", limits, bounds.get("products"), bounds.get("order_items"))
+    buyers = lookup_join(orders, customers, "customer_id", "inner", limits, bounds.get("customers"), bounds.get("orders"))
     joined = lines.join(buyers, "order_id", "inner")
     return joined.select(
         *[

@@ -44,13 +44,18 @@ def cleaned(spark: SparkSession, source_dir: str, name: str, as_of: str = AS_OF)
 
 
 def sales_rows(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The sales rows; the raw dimensions bound the broadcast size check."""
+    """The sales rows; the raw tables size the broadcasts and are sampled for hot keys."""
     return sales_join(
         cleaned(spark, source_dir, "order_items", as_of),
         cleaned(spark, source_dir, "customer_orders", as_of),
         cleaned(spark, source_dir, "products", as_of),
         cleaned(spark, source_dir, "customers", as_of),
-        bounds={"products": raw(spark, source_dir, "products"), "customers": raw(spark, source_dir, "customers")},
+        bounds={
+            "products": raw(spark, source_dir, "products"),
+            "customers": raw(spark, source_dir, "customers"),
+            "order_items": raw(spark, source_dir, "order_items"),
+            "orders": raw(spark, source_dir, "customer_orders"),
+        },
     )
 
 

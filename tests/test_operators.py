@@ -158,3 +158,17 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     joined = lookup_join(big, dim, "k", "inner", limits)
     spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
     assert joined.count() == 3000 and spread >= 4
+
+
+def test_sales_join_with_raw_bounds_and_forced_salting_matches(spark, data_root):
+    from martforge.operators.sales import sales_join
+    from martforge.plans import queries as Q
+
+    src = f"{data_root}/sf0.001"
+    parts = [Q.cleaned(spark, src, n) for n in ("order_items", "customer_orders", "products", "customers")]
+    raw = {"products": Q.raw(spark, src, "products"), "customers": Q.raw(spark, src, "customers"),
+           "order_items": Q.raw(spark, src, "order_items"), "orders": Q.raw(spark, src, "customer_orders")}
+    plain = sales_join(*parts)
+    salted = sales_join(*parts, limits=JoinLimits(max_broadcast_rows=0, sample_fraction=0.5, hot_share=0.02, salts=5),
+                        bounds=raw)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
