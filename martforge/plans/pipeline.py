@@ -11,7 +11,8 @@ Stages, each one Spark job over the previous stage's written output:
 3. Write the fact partitioned by country and the seven marts, all replacing
    earlier output.
 4. Register the eight tables in the catalog and recover the fact's partitions.
-5. Write the validation report.
+5. Write the validation report and the cleaning audit (raw and clean counts
+   observed during stage 1, and the sales row count).
 
 The published tables are dropped from the catalog before stage 3 and
 registered again only after every write succeeded, so a reader of the catalog
@@ -125,6 +126,11 @@ def full_refresh(
         observed[name] = (seen_raw, seen_clean)
     run_concurrently(writes)
     clean = {name: spark.read.parquet(wh.path(CLEAN_OF[name])) for name in RAW_TABLES}
+    # Raw and clean counts were observed while the clean tables were written.
+    audit_rows = [
+        (REPORT_NAMES[name], seen_raw.get["rows"], seen_clean.get["rows"], seen_raw.get["rows"] - seen_clean.get["rows"])
+        for name, (seen_raw, seen_clean) in observed.items()
+    ]
 
     staged = staging_dir(spark, "sales")
     try:
@@ -151,6 +157,15 @@ def full_refresh(
         as_of,
     )
     overwrite_parquet(report, f"{wh.root}/validation_report")
+    audit = spark.createDataFrame(
+        audit_rows, "table_name string, raw_rows bigint, clean_rows bigint, dropped_rows bigint"
+    ).unionByName(
+        tables["fact_sales"].agg(F.count(F.lit(1)).alias("clean_rows")).select(
+            F.lit("sales").alias("table_name"), F.lit(None).cast("long").alias("raw_rows"), "clean_rows",
+            F.lit(None).cast("long").alias("dropped_rows"),
+        )
+    )
+    overwrite_parquet(audit, f"{wh.root}/cleaning_audit")
     write_marker(spark, f"{wh.root}/{DONE_MARKER}", str(as_of))
 
     datasets = {name: spark.read.parquet(wh.path(name)) for name in CLEAN_NAMES}

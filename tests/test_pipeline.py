@@ -65,3 +65,11 @@ def test_a_failed_refresh_shows_no_partial_tables_and_a_rerun_completes(spark, d
 def test_top_k_is_limited_before_the_shuffle(spark, data_root):
     plan = _plan(Q.top_customers_by_country(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_refresh_audit_from_observed_counts_equals_the_audit_query(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    Q.full_refresh_run(spark, src)
+    wh = Q.warehouse_of(spark, src)
+    published = sorted(map(tuple, spark.read.parquet(f"{wh.root}/cleaning_audit").collect()), key=repr)
+    assert published == sorted(map(tuple, Q.cleaning_audit(spark, src).collect()), key=repr)
