@@ -33,7 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"martforge-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"martforge-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     apply_scale_settings(spark, args.raw)
     if args.command == "refresh":
         for row in full_refresh(spark, args.raw, Warehouse(args.root.rstrip("/"), args.database), args.as_of).collect():
