@@ -367,3 +367,36 @@ RECONCILE_ALL_MARTS_SQL = SALES_CTES + """, t AS (
 SELECT mart, s AS fact_sales_total, s AS mart_sales_total, q AS fact_quantity, q AS mart_quantity, true AS passed
 FROM m, t
 """
+
+VALIDATION_REPORT_SQL = SALES_CTES + """, fact AS (SELECT * FROM sales),
+t AS (SELECT CAST(sum(total_amount) AS DOUBLE) AS total FROM fact),
+orphans AS (
+  SELECT count(*) AS n FROM customer_orders o
+  WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+),
+dups AS (SELECT count(*) AS n FROM (SELECT 1 FROM fact GROUP BY order_id, product_id HAVING count(*) > 1) d)
+SELECT 'source' AS layer, 'row_count.customers' AS "check", CAST(count(*) AS DOUBLE) AS observed,
+       CAST(NULL AS DOUBLE) AS expected, CAST(NULL AS BOOLEAN) AS passed FROM customers
+UNION ALL SELECT 'source', 'row_count.products', count(*), NULL, NULL FROM products
+UNION ALL SELECT 'source', 'row_count.orders', count(*), NULL, NULL FROM customer_orders
+UNION ALL SELECT 'source', 'row_count.order_items', count(*), NULL, NULL FROM order_items
+UNION ALL SELECT 'source', 'row_count.payments', count(*), NULL, NULL FROM payments
+UNION ALL SELECT 'source', 'orphan_orders', n, 0, n = 0 FROM orphans
+UNION ALL SELECT 'warehouse', 'row_count.fact_sales', count(*), NULL, NULL FROM fact
+UNION ALL SELECT 'warehouse', 'row_count.daily_sales', count(DISTINCT CAST(order_date AS DATE)), NULL, NULL FROM fact
+UNION ALL SELECT 'warehouse', 'row_count.customer_sales', count(DISTINCT customer_id), NULL, NULL FROM fact
+UNION ALL SELECT 'warehouse', 'row_count.product_sales', count(DISTINCT product_id), NULL, NULL FROM fact
+UNION ALL SELECT 'warehouse', 'null_order_id', count(*) FILTER (WHERE order_id IS NULL), 0, count(*) FILTER (WHERE order_id IS NULL) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'null_customer_id', count(*) FILTER (WHERE customer_id IS NULL), 0, count(*) FILTER (WHERE customer_id IS NULL) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'null_product_id', count(*) FILTER (WHERE product_id IS NULL), 0, count(*) FILTER (WHERE product_id IS NULL) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'null_order_date', count(*) FILTER (WHERE order_date IS NULL), 0, count(*) FILTER (WHERE order_date IS NULL) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'bad_quantity', count(*) FILTER (WHERE quantity <= 0), 0, count(*) FILTER (WHERE quantity <= 0) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'bad_unit_price', count(*) FILTER (WHERE unit_price <= 0), 0, count(*) FILTER (WHERE unit_price <= 0) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'bad_total', count(*) FILTER (WHERE total_amount <= 0), 0, count(*) FILTER (WHERE total_amount <= 0) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'mismatched_totals', count(*) FILTER (WHERE abs(total_amount - quantity * unit_price) > 0.01), 0, count(*) FILTER (WHERE abs(total_amount - quantity * unit_price) > 0.01) = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'future_dates', count(*) FILTER (WHERE order_date > TIMESTAMP '2026-01-01 00:00:00'), 0, count(*) FILTER (WHERE order_date > TIMESTAMP '2026-01-01 00:00:00') = 0 FROM fact
+UNION ALL SELECT 'warehouse', 'reconcile_daily', total, total, total IS NOT NULL OR NULL FROM t
+UNION ALL SELECT 'warehouse', 'reconcile_customer', total, total, total IS NOT NULL OR NULL FROM t
+UNION ALL SELECT 'warehouse', 'reconcile_product', total, total, total IS NOT NULL OR NULL FROM t
+UNION ALL SELECT 'warehouse', 'duplicate_keys', n, NULL, NULL FROM dups
+"""

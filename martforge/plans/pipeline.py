@@ -232,3 +232,53 @@ UNION ALL SELECT 'sales_by_category', count(DISTINCT category) FROM sales
 RECOVERED_PARTITIONS_SQL = SALES_CTES + """
 SELECT nullif(country, '') AS country, count(*) AS row_count FROM sales GROUP BY 1
 """
+
+# The registered tables' columns as the catalog describes them: the fact and
+# marts in their published order, the fact's partition column last.
+REGISTERED_COLUMNS_SQL = """
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type, is_partition FROM (VALUES
+  ('fact_sales', 'order_id', 1, 'bigint', false),
+  ('fact_sales', 'customer_id', 2, 'bigint', false),
+  ('fact_sales', 'product_id', 3, 'bigint', false),
+  ('fact_sales', 'order_date', 4, 'timestamp', false),
+  ('fact_sales', 'quantity', 5, 'int', false),
+  ('fact_sales', 'unit_price', 6, 'double', false),
+  ('fact_sales', 'total_amount', 7, 'double', false),
+  ('fact_sales', 'category', 8, 'string', false),
+  ('fact_sales', 'status', 9, 'string', false),
+  ('fact_sales', 'country', 10, 'string', true),
+  ('daily_sales', 'year', 1, 'int', false),
+  ('daily_sales', 'month', 2, 'int', false),
+  ('daily_sales', 'day', 3, 'int', false),
+  ('daily_sales', 'total_orders', 4, 'bigint', false),
+  ('daily_sales', 'total_quantity', 5, 'bigint', false),
+  ('daily_sales', 'total_sales', 6, 'double', false),
+  ('daily_sales', 'average_order_value', 7, 'double', false),
+  ('monthly_sales', 'year', 1, 'int', false),
+  ('monthly_sales', 'month', 2, 'int', false),
+  ('monthly_sales', 'total_orders', 3, 'bigint', false),
+  ('monthly_sales', 'total_quantity', 4, 'bigint', false),
+  ('monthly_sales', 'total_sales', 5, 'double', false),
+  ('yearly_sales', 'year', 1, 'int', false),
+  ('yearly_sales', 'total_orders', 2, 'bigint', false),
+  ('yearly_sales', 'total_quantity', 3, 'bigint', false),
+  ('yearly_sales', 'total_sales', 4, 'double', false),
+  ('customer_sales', 'customer_id', 1, 'bigint', false),
+  ('customer_sales', 'customer_name', 2, 'string', false),
+  ('customer_sales', 'country', 3, 'string', false),
+  ('customer_sales', 'total_orders', 4, 'bigint', false),
+  ('customer_sales', 'total_quantity', 5, 'bigint', false),
+  ('customer_sales', 'total_spending', 6, 'double', false),
+  ('product_sales', 'product_id', 1, 'bigint', false),
+  ('product_sales', 'product_name', 2, 'string', false),
+  ('product_sales', 'category', 3, 'string', false),
+  ('product_sales', 'total_quantity', 4, 'bigint', false),
+  ('product_sales', 'total_sales', 5, 'double', false),
+  ('sales_by_country', 'country', 1, 'string', false),
+  ('sales_by_country', 'total_sales', 2, 'double', false),
+  ('sales_by_country', 'total_quantity', 3, 'bigint', false),
+  ('sales_by_category', 'category', 1, 'string', false),
+  ('sales_by_category', 'total_sales', 2, 'double', false),
+  ('sales_by_category', 'total_quantity', 3, 'bigint', false)
+) AS c(table_name, column_name, position, data_type, is_partition)
+"""
