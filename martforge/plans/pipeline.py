@@ -22,6 +22,7 @@ all stages and replaces every output wholly.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -174,6 +175,7 @@ def full_refresh(
 
 
 _PUBLISHED_IN_APP: set[tuple[str, str]] = set()
+_PUBLISHING = threading.Lock()
 
 
 def ensure_published(
@@ -187,11 +189,12 @@ def ensure_published(
     refresh, later calls only make sure the catalog still knows the tables.
     Output left by an earlier application is never trusted."""
     key = (spark.sparkContext.applicationId, wh.root)
-    if key not in _PUBLISHED_IN_APP or not path_exists(spark, f"{wh.root}/{DONE_MARKER}"):
-        full_refresh(spark, raw_dir, wh, as_of, limits)
-        _PUBLISHED_IN_APP.add(key)
-    elif not all(spark.catalog.tableExists(f"{wh.database}.{n}") for n in PUBLISHED):
-        register_warehouse(spark, wh)
+    with _PUBLISHING:
+        if key not in _PUBLISHED_IN_APP or not path_exists(spark, f"{wh.root}/{DONE_MARKER}"):
+            full_refresh(spark, raw_dir, wh, as_of, limits)
+            _PUBLISHED_IN_APP.add(key)
+        elif not all(spark.catalog.tableExists(f"{wh.database}.{n}") for n in PUBLISHED):
+            register_warehouse(spark, wh)
     return wh
 
 
