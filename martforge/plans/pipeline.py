@@ -77,9 +77,13 @@ class Warehouse:
         return spark.table(f"{self.database}.{name}")
 
 
-def build_marts(sales: DataFrame) -> dict[str, DataFrame]:
-    """The seven marts over the sales rows, money exact until published."""
-    daily_x = M.daily_exact(M.order_grain(sales))
+def build_marts(sales: DataFrame, daily_x: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven marts over the sales rows, money exact until published.
+
+    ``daily_x`` may hold the exact day-level sums already materialised; the
+    daily, monthly and yearly marts are all derived from it.
+    """
+    daily_x = daily_x if daily_x is not None else M.daily_exact(M.order_grain(sales))
     monthly_x = M.monthly_exact(daily_x)
     return {
         "daily_sales": M.daily_from_exact(daily_x),
@@ -139,7 +143,9 @@ def full_refresh(
             clean["order_items"], clean["customer_orders"], clean["products"], clean["customers"], limits
         ).write.parquet(staged)
         sales = spark.read.parquet(staged)
-        marts = build_marts(sales)
+        # One pass over the sales rows for the three calendar marts: the
+        # day-level sums are small (one row per day) and checkpointed once.
+        marts = build_marts(sales, M.daily_exact(M.order_grain(sales)).checkpoint())
         run_concurrently(
             [lambda: overwrite_partitioned(fact_rows(sales), wh.path("fact_sales"), "country")]
             + [lambda n=name, m=mart: m.write.mode("overwrite").parquet(wh.path(n)) for name, mart in marts.items()]

@@ -43,8 +43,8 @@ def test_a_failed_refresh_shows_no_partial_tables_and_a_rerun_completes(spark, d
     P.full_refresh(spark, src, wh, Q.AS_OF)
     real = P.build_marts
 
-    def broken(sales):
-        marts = real(sales)
+    def broken(*args):
+        marts = real(*args)
         # Dividing by zero fails in the tasks (ANSI mode) while the marts are written.
         marts["yearly_sales"] = marts["yearly_sales"].withColumn("total_orders", F.col("total_orders") / F.lit(0))
         return marts
