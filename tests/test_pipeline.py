@@ -73,3 +73,13 @@ def test_refresh_audit_from_observed_counts_equals_the_audit_query(spark, data_r
     wh = Q.warehouse_of(spark, src)
     published = sorted(map(tuple, spark.read.parquet(f"{wh.root}/cleaning_audit").collect()), key=repr)
     assert published == sorted(map(tuple, Q.cleaning_audit(spark, src).collect()), key=repr)
+
+
+def test_published_marts_hold_the_rows_of_their_queries(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    wh = Q.published(spark, src)
+    for name in PUBLISHED:
+        if name == "fact_sales":
+            continue
+        published = sorted(map(tuple, wh.table(spark, name).collect()), key=repr)
+        assert published == sorted(map(tuple, getattr(Q, name)(spark, src).collect()), key=repr), name
