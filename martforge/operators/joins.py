@@ -61,6 +61,24 @@ def fits_broadcast(df: DataFrame, limits: JoinLimits = DEFAULT_LIMITS, byte_slac
     return n <= limits.max_broadcast_rows and size * byte_slack <= limits.max_broadcast_bytes
 
 
+def fits_broadcast_all(tables: list[tuple[DataFrame, float]], limits: JoinLimits = DEFAULT_LIMITS) -> list[bool]:
+    """:func:`fits_broadcast` for several (table, byte slack) pairs in one job."""
+    if limits.max_broadcast_rows <= 0:
+        return [False] * len(tables)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_width(df)).alias("bytes")).select(F.lit(i).alias("i"), "n", "bytes")
+        for i, (df, _) in enumerate(tables)
+    ]
+    probe = parts[0]
+    for p in parts[1:]:
+        probe = probe.unionByName(p)
+    measured = {r["i"]: (r["n"], r["bytes"] or 0) for r in probe.collect()}
+    return [
+        measured[i][0] <= limits.max_broadcast_rows and measured[i][1] * slack <= limits.max_broadcast_bytes
+        for i, (_, slack) in enumerate(tables)
+    ]
+
+
 def hot_keys(big: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> list:
     """Keys holding at least ``hot_share`` of a sample of the big side.
 
@@ -100,6 +118,7 @@ def lookup_join(
     limits: JoinLimits = DEFAULT_LIMITS,
     bound: DataFrame | None = None,
     sample_from: DataFrame | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``: broadcast when measured
     small, otherwise a shuffle join with hot keys salted.
@@ -108,9 +127,11 @@ def lookup_join(
     ``dim`` (such as the raw table a cleaned dimension was derived from: cleaning
     never adds rows); it is measured instead, with its bytes doubled for slack.
     ``sample_from`` may name a cheaper table with the big side's key
-    distribution (its raw source) in which to look for hot keys.
+    distribution (its raw source) in which to look for hot keys. ``fits``
+    passes a size check already made (see :func:`fits_broadcast_all`).
     """
-    fits = fits_broadcast(bound, limits, byte_slack=2.0) if bound is not None else fits_broadcast(dim, limits)
+    if fits is None:
+        fits = fits_broadcast(bound, limits, byte_slack=2.0) if bound is not None else fits_broadcast(dim, limits)
     if fits:
         return big.join(F.broadcast(dim), key, how)
     hot = hot_keys(sample_from if sample_from is not None else big, key, limits)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import line_total, to_double
 from martforge.operators.cleaners import CLEAN_TABLES_CTES
-from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
+from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, fits_broadcast_all, lookup_join
 
 SALES_COLUMNS = (
     "order_item_id", "order_id", "product_id", "customer_id", "quantity", "unit_price",
@@ -47,8 +47,18 @@ def sales_join(
     raw facts are sampled for hot keys, so the cleaning does not run twice.
     """
     bounds = bounds or {}
-    lines = lookup_join(items, products, "product_id", "inner", limits, bounds.get("products"), bounds.get("order_items"))
-    buyers = lookup_join(orders, customers, "customer_id", "inner", limits, bounds.get("customers"), bounds.get("orders"))
+    # Both dimensions are measured in one job.
+    products_fit, customers_fit = fits_broadcast_all(
+        [
+            (bounds["products"], 2.0) if "products" in bounds else (products, 1.0),
+            (bounds["customers"], 2.0) if "customers" in bounds else (customers, 1.0),
+        ],
+        limits,
+    )
+    lines = lookup_join(items, products, "product_id", "inner", limits, sample_from=bounds.get("order_items"),
+                        fits=products_fit)
+    buyers = lookup_join(orders, customers, "customer_id", "inner", limits, sample_from=bounds.get("orders"),
+                         fits=customers_fit)
     joined = lines.join(buyers, "order_id", "inner")
     return joined.select(
         *[

@@ -155,9 +155,15 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     big = spark.createDataFrame([(i, 1 if i % 3 == 0 else i) for i in range(3000)], "id long, k long").repartition(8)
     dim = spark.createDataFrame([(k, f"c{k}") for k in range(3000)], "k long, name string")
     limits = JoinLimits(max_broadcast_rows=0, sample_fraction=1.0, hot_share=0.05, salts=8)
-    joined = lookup_join(big, dim, "k", "inner", limits)
-    spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert joined.count() == 3000 and spread >= 4
+    # Tiny inputs would otherwise be coalesced into one partition after the shuffle.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = lookup_join(big, dim, "k", "inner", limits)
+        spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = big.join(dim.hint("shuffle_hash"), "k").where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert joined.count() == 3000 and spread >= 4 and plain == 1
 
 
 def test_sales_join_with_raw_bounds_and_forced_salting_matches(spark, data_root):
