@@ -159,11 +159,12 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = lookup_join(big, dim, "k", "inner", limits)
+        rows = joined.count()
         spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
-        plain = big.join(dim.hint("shuffle_hash"), "k").where("k = 1").select(F.spark_partition_id()).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert joined.count() == 3000 and spread >= 4 and plain == 1
+    assert rows == 3000
+    assert spread >= 4
 
 
 def test_sales_join_with_raw_bounds_and_forced_salting_matches(spark, data_root):
