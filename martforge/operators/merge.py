@@ -1,13 +1,13 @@
 """Merging a newer extract into a clean table (an upsert without a table format).
 
-The clean orders table is stored partitioned by the month of ``order_date``.
-A merge rewrites only the months it touches: the months of the incoming clean
-rows and the months where those keys currently live. The new contents of
-those months (current rows whose key is not incoming, plus the incoming rows)
-are first staged in the checkpoint folder, then written back with dynamic
-partition overwrite, so the work is proportional to the touched months and
-not to the table. Merging the same extract again rewrites the same months with
-the same rows: a no-op.
+The clean orders table is stored partitioned by blocks of consecutive order
+ids. A key's block never changes and a merge never deletes a row, so a merge
+rewrites exactly the blocks of its incoming keys: the current rows of those
+blocks whose key is not incoming, plus the incoming rows. That content is
+first staged in the checkpoint folder, then written back with dynamic
+partition overwrite, so the work follows the incoming keys (order ids rise
+with time, so they cluster in recent blocks), not the table. Merging the same
+extract again rewrites the same blocks with the same rows: a no-op.
 """
 
 from __future__ import annotations
@@ -20,43 +20,45 @@ from pyspark.sql import functions as F
 from martforge.operators.cleaners import clean_orders
 from martforge.session import path_exists, remove_own_folder, staging_dir
 
-MONTH = "order_month"
+BLOCK = "order_block"
+BLOCK_SIZE = 1 << 24
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
+def _with_block(df: DataFrame, block_size: int) -> DataFrame:
+    return df.withColumn(BLOCK, F.floor(F.col("order_id") / F.lit(block_size)).cast("long"))
 
 
-def write_orders_table(df: DataFrame, path: str) -> None:
-    """(Re)create the clean orders table at ``path``, partitioned by month."""
-    _with_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+def write_orders_table(df: DataFrame, path: str, block_size: int = BLOCK_SIZE) -> None:
+    """(Re)create the clean orders table at ``path``, partitioned by id block."""
+    _with_block(df, block_size).write.mode("overwrite").partitionBy(BLOCK).parquet(path)
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(MONTH)
+    return spark.read.parquet(path).drop(BLOCK)
 
 
-def merge_orders(spark: SparkSession, path: str, raw_extract: DataFrame, as_of: str | datetime) -> DataFrame:
+def merge_orders(
+    spark: SparkSession, path: str, raw_extract: DataFrame, as_of: str | datetime, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Clean ``raw_extract`` and merge it into the orders table at ``path``:
     an incoming clean row replaces the row with its key or is added; keys whose
     incoming row fails cleaning keep their current row; nothing is deleted."""
     columns = raw_extract.columns
-    incoming = _with_month(clean_orders(raw_extract, as_of))
+    incoming = _with_block(clean_orders(raw_extract, as_of), block_size)
     if not path_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        incoming.write.mode("overwrite").partitionBy(BLOCK).parquet(path)
         return read_orders_table(spark, path)
     current = spark.read.parquet(path)
-    keys = incoming.select("order_id")
-    moved_from = current.join(keys, "order_id", "left_semi").select(MONTH)
-    months = incoming.select(MONTH).union(moved_from).distinct()
-    touched = current.join(months, MONTH, "left_semi")
-    kept = touched.join(keys, "order_id", "left_anti")
+    # The semi join on the partition column lets Spark prune the table to the
+    # incoming blocks before it is read.
+    touched = current.join(incoming.select(BLOCK).distinct(), BLOCK, "left_semi")
+    kept = touched.join(incoming.select("order_id"), "order_id", "left_anti")
     staged = staging_dir(spark, "merge")
     try:
-        kept.unionByName(incoming).write.partitionBy(MONTH).parquet(staged)
+        kept.select(*columns, BLOCK).unionByName(incoming.select(*columns, BLOCK)).write.partitionBy(BLOCK).parquet(staged)
         (
-            spark.read.parquet(staged).select(*columns, MONTH).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+            spark.read.parquet(staged).select(*columns, BLOCK).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path)
         )
     finally:
         remove_own_folder(spark, staged)
