@@ -86,15 +86,19 @@ def order_payment_reconciliation(sales: DataFrame, payments: DataFrame) -> DataF
 
 
 def shipping_country_mismatch(
-    orders: DataFrame, customers: DataFrame, limits: JoinLimits = DEFAULT_LIMITS
+    orders: DataFrame,
+    customers: DataFrame,
+    limits: JoinLimits = DEFAULT_LIMITS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Orders shipped to a country other than the buyer's, per country pair;
-    the shipping country is trimmed of spaces and compared ignoring case."""
+    the shipping country is trimmed of spaces and compared ignoring case.
+    ``bound`` may hold the raw customers, to size the broadcast cheaply."""
     o = orders.select("customer_id", F.trim("shipping_country").alias("ship"))
     c = customers.select("customer_id", "country")
     # Pre-aggregate per (customer, shipping country) so a hot customer joins as few rows.
     per_customer = o.groupBy("customer_id", "ship").agg(F.count(F.lit(1)).alias("n"))
-    joined = lookup_join(per_customer, c, "customer_id", "inner", limits)
+    joined = lookup_join(per_customer, c, "customer_id", "inner", limits, bound=bound)
     return (
         joined.where(F.lower("ship") != F.lower("country"))
         .groupBy("country", F.col("ship").alias("shipping_country"))

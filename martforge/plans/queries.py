@@ -281,7 +281,9 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 
 def shipping_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.shipping_country_mismatch(
-        cleaned(spark, source_dir, "customer_orders"), cleaned(spark, source_dir, "customers")
+        cleaned(spark, source_dir, "customer_orders"),
+        cleaned(spark, source_dir, "customers"),
+        bound=raw(spark, source_dir, "customers"),
     )
 
 
