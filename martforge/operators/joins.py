@@ -86,12 +86,17 @@ def hot_keys(big: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> l
     the data size.
     """
     sample = big.select(key).where(F.col(key).isNotNull()).sample(fraction=limits.sample_fraction, seed=17)
-    total = sample.count()
-    if total == 0:
-        return []
     cap = max(1, int(1 / limits.hot_share))
-    top = sample.groupBy(key).count().orderBy(F.desc("count")).limit(cap).collect()
-    return [r[key] for r in top if r["count"] >= limits.hot_share * total]
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # The top keys and the sample's size come back in one job.
+    top = counts.orderBy(F.desc("n")).limit(cap).select(key, "n", F.lit(False).alias("is_total"))
+    total = counts.agg(F.sum("n").alias("n")).select(F.lit(None).cast(counts.schema[key].dataType).alias(key), "n",
+                                                      F.lit(True).alias("is_total"))
+    rows = top.unionByName(total).collect()
+    size = next((r["n"] for r in rows if r["is_total"]), None) or 0
+    if size == 0:
+        return []
+    return [r[key] for r in rows if not r["is_total"] and r["n"] >= limits.hot_share * size]
 
 
 def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str, keys_hot: list, salts: int) -> DataFrame:
