@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
+from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, fits_broadcast, lookup_join
 from martforge.session import checkpoint_root
 
 
@@ -34,8 +34,11 @@ def connected_components(
     ).where(F.col("v") != F.col("u")).distinct().checkpoint()
     labels = both.groupBy("v").agg(F.min(F.least("v", "u")).alias("label")).checkpoint()
     for _ in range(max_rounds):
+        # Both lookups below hold one row per vertex, like the checkpointed
+        # labels, so one measurement of the labels sizes both.
+        small = fits_broadcast(labels, limits)
         # Smallest label among each vertex's neighbours.
-        neighbour = lookup_join(both, labels.withColumnRenamed("v", "u"), "u", "inner", limits).groupBy("v").agg(
+        neighbour = lookup_join(both, labels.withColumnRenamed("v", "u"), "u", "inner", limits, fits=small).groupBy("v").agg(
             F.min("label").alias("n_label")
         )
         spread = labels.join(neighbour, "v", "left").select(
@@ -48,6 +51,7 @@ def connected_components(
             "label",
             "left",
             limits,
+            fits=small,
         ).select("v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")
