@@ -8,21 +8,22 @@ Stages, each one Spark job over the previous stage's written output:
 2. Join the written clean tables into sales rows once, staged as Parquet in
    the session's checkpoint folder so the fact and marts do not recompute the
    join and lineage is cut (an executor lost later costs one stage, not the run).
-3. Write the fact partitioned by country and the seven marts, all replacing
-   earlier output.
-4. Register the eight tables in the catalog and recover the fact's partitions.
-5. Write the validation report and the cleaning audit (raw and clean counts
+3. Write the fact partitioned by country and the seven marts.
+4. Write the validation report and the cleaning audit (raw and clean counts
    observed during stage 1, and the sales row count).
+5. Register the eight tables in the catalog and recover the fact's partitions.
 
-The published tables are dropped from the catalog before stage 3 and
-registered again only after every write succeeded, so a reader of the catalog
-never sees a mix of two runs. A rerun (or a restart after a failure) repeats
-all stages and replaces every output wholly.
+Every run writes to a folder of its own below the warehouse root. The catalog
+is switched to it only after every write succeeded, so a run that fails leaves
+the tables of the run before as they were. Folders of earlier runs stay: their
+readers may still be busy, and whoever owns the warehouse decides when to
+remove them.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
@@ -37,11 +38,9 @@ from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from martforge.operators.quality import labelled_counts, validation_report
 from martforge.operators.sales import SALES_CTES, fact_rows, sales_join
 from martforge.session import (
-    path_exists,
     remove_own_folder,
     staging_dir,
     use_utc,
-    write_marker,
 )
 from martforge.sources import catalog
 from martforge.sources.parquet import overwrite_parquet, overwrite_partitioned
@@ -49,7 +48,8 @@ from martforge.sources.raw import read_all_raw
 
 PUBLISHED = ("fact_sales",) + MART_NAMES
 CLEAN_OF = dict(zip(RAW_TABLES, CLEAN_NAMES))
-DONE_MARKER = "_PUBLISHED"
+# Held while tables are switched to a new run, and while one is looked up.
+_CATALOG = threading.RLock()
 
 
 def run_concurrently(jobs: list) -> None:
@@ -74,7 +74,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(f"{self.database}.{name}")
+        with _CATALOG:
+            return spark.table(f"{self.database}.{name}")
+
+    def new_run(self) -> Warehouse:
+        """The same database over a fresh folder."""
+        return Warehouse(f"{self.root}/{uuid.uuid4().hex[:12]}", self.database)
 
 
 def build_marts(sales: DataFrame, daily_x: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -98,13 +103,14 @@ def build_marts(sales: DataFrame, daily_x: DataFrame | None = None) -> dict[str,
 
 def register_warehouse(spark: SparkSession, wh: Warehouse) -> None:
     """Register the fact and marts over their files and recover partitions."""
-    catalog.create_database(spark, wh.database)
-    for name in PUBLISHED:
-        schema = spark.read.parquet(wh.path(name)).schema
-        catalog.register_table(
-            spark, wh.database, name, wh.path(name), schema, "country" if name == "fact_sales" else None
-        )
-    catalog.recover_partitions(spark, wh.database, "fact_sales")
+    schemas = {name: spark.read.parquet(wh.path(name)).schema for name in PUBLISHED}
+    with _CATALOG:
+        catalog.create_database(spark, wh.database)
+        for name, schema in schemas.items():
+            catalog.register_table(
+                spark, wh.database, name, wh.path(name), schema, "country" if name == "fact_sales" else None
+            )
+        catalog.recover_partitions(spark, wh.database, "fact_sales")
 
 
 def full_refresh(
@@ -115,11 +121,27 @@ def full_refresh(
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Run the whole batch job; returns (dataset, row_count) as read back."""
-    use_utc(spark)
-    catalog.create_database(spark, wh.database)
-    for name in PUBLISHED:
-        spark.sql(f"DROP TABLE IF EXISTS `{wh.database}`.`{name}`")
+    return run_counts(spark, publish(spark, raw_dir, wh, as_of, limits))
+
+
+def run_counts(spark: SparkSession, run: Warehouse) -> DataFrame:
+    """Rows of each table in the run's folder."""
+    return labelled_counts(
+        {name: spark.read.parquet(run.path(name)) for name in (*CLEAN_NAMES, *PUBLISHED)}, label="dataset", count="row_count"
+    )
+
 
+def publish(
+    spark: SparkSession,
+    raw_dir: str,
+    wh: Warehouse,
+    as_of: str | datetime,
+    limits: JoinLimits = DEFAULT_LIMITS,
+) -> Warehouse:
+    """Run the whole batch job below the root of ``wh``, switch its database to
+    the new tables, and return where this run's files are."""
+    use_utc(spark)
+    wh = wh.new_run()
     raw = read_all_raw(spark, raw_dir)
     observed: dict[str, tuple[Observation, Observation]] = {}
     writes = []
@@ -153,8 +175,7 @@ def full_refresh(
     finally:
         remove_own_folder(spark, staged)
 
-    register_warehouse(spark, wh)
-    tables = {name: wh.table(spark, name) for name in PUBLISHED}
+    tables = {name: spark.read.parquet(wh.path(name)) for name in PUBLISHED}
     report = validation_report(
         {REPORT_NAMES[n]: raw[n] for n in RAW_TABLES},
         raw["customer_orders"],
@@ -173,14 +194,11 @@ def full_refresh(
         )
     )
     overwrite_parquet(audit, f"{wh.root}/cleaning_audit")
-    write_marker(spark, f"{wh.root}/{DONE_MARKER}", str(as_of))
-
-    datasets = {name: spark.read.parquet(wh.path(name)) for name in CLEAN_NAMES}
-    datasets.update(tables)
-    return labelled_counts(datasets, label="dataset", count="row_count")
+    register_warehouse(spark, wh)
+    return wh
 
 
-_PUBLISHED_IN_APP: set[tuple[str, str]] = set()
+_PUBLISHED_HERE: dict[tuple[str, str], Warehouse] = {}
 _PUBLISHING = threading.Lock()
 
 
@@ -191,17 +209,13 @@ def ensure_published(
     as_of: str | datetime,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> Warehouse:
-    """Publish a root once per Spark application: the first call runs the
-    refresh, later calls only make sure the catalog still knows the tables.
-    Output left by an earlier application is never trusted."""
+    """Publish a root once per Spark application and return that run. Output
+    left by an earlier application is never trusted."""
     key = (spark.sparkContext.applicationId, wh.root)
     with _PUBLISHING:
-        if key not in _PUBLISHED_IN_APP or not path_exists(spark, f"{wh.root}/{DONE_MARKER}"):
-            full_refresh(spark, raw_dir, wh, as_of, limits)
-            _PUBLISHED_IN_APP.add(key)
-        elif not all(spark.catalog.tableExists(f"{wh.database}.{n}") for n in PUBLISHED):
-            register_warehouse(spark, wh)
-    return wh
+        if key not in _PUBLISHED_HERE:
+            _PUBLISHED_HERE[key] = publish(spark, raw_dir, wh, as_of, limits)
+    return _PUBLISHED_HERE[key]
 
 
 # DuckDB statements of what a correct run publishes, over the raw views.

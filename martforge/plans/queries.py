@@ -19,7 +19,7 @@ from martforge.model import RAW_SCHEMAS
 from martforge.operators import analytics, cleaners, generate, graph, marts, quality, segments
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
-from martforge.session import database_name, run_root, use_utc
+from martforge.session import database_name, output_dir, run_root, use_utc
 from martforge.plans import io as source_jobs
 from martforge.sources import catalog, jdbc
 from martforge.sources.csv import land_csv, scan_csv
@@ -387,23 +387,26 @@ def daily_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sources and sinks ---------------------------------------------------------------------
 
 def jdbc_url(spark: SparkSession) -> str:
-    return spark.conf.get(JDBC_URL_CONF, None) or DEFAULT_JDBC_URL
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{JDBC_URL_CONF} must name the source database on a cluster")
+    return url or DEFAULT_JDBC_URL
 
 
 def csv_land(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land raw customers as headerless CSV and read them back by position."""
-    path = f"{run_root(spark, source_dir, AS_OF)}/landing/customers"
+    path = output_dir(spark, "csv-land")
     land_csv(raw(spark, source_dir, "customers"), path)
     return scan_csv(spark, path, RAW_SCHEMAS["customers"])
 
 
 def parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = f"{run_root(spark, source_dir, AS_OF)}/parquet_overwrite/clean_customers"
+    path = output_dir(spark, "clean-customers")
     return overwrite_parquet(cleaned(spark, source_dir, "customers"), path)
 
 
 def parquet_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = f"{run_root(spark, source_dir, AS_OF)}/parquet_partitioned/clean_customers"
+    path = output_dir(spark, "clean-customers-by-country")
     return overwrite_partitioned(cleaned(spark, source_dir, "customers"), path, "country")
 
 
@@ -419,7 +422,7 @@ def jdbc_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = {REPORT_NAMES[n]: raw(spark, source_dir, n) for n in RAW_TABLES}
-    return source_jobs.extract_and_land(spark, sources, f"{run_root(spark, source_dir, AS_OF)}/landing")
+    return source_jobs.extract_and_land(spark, sources, output_dir(spark, "landing"))
 
 
 def source_counts(spark: SparkSession, source_dir: str) -> dict[str, int]:

@@ -16,6 +16,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Keeps the outputs of applications that run at the same time apart.
+_PROCESS = uuid.uuid4().hex[:12]
+
 WAREHOUSE_ROOT_CONF = "martforge.warehouse.root"
 DATABASE_CONF = "martforge.database"
 DEFAULT_DATABASE = "sales_dw"
@@ -51,7 +54,11 @@ def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martforge"
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = folder.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{WAREHOUSE_ROOT_CONF} or spark.sql.warehouse.dir must name a shared folder on a cluster")
+    return f"{folder}/martforge"
 
 
 def database_name(spark: SparkSession) -> str:
@@ -59,10 +66,15 @@ def database_name(spark: SparkSession) -> str:
 
 
 def run_root(spark: SparkSession, source_dir: str, as_of: str) -> str:
-    """Output folder of a run over one input folder and clock; reruns over the
-    same input replace its contents."""
+    """Where this process publishes runs over one input folder and clock.
+    Another process over the same input gets another folder."""
     key = hashlib.sha1(f"{os.path.abspath(source_dir) if '://' not in source_dir else source_dir}|{as_of}".encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/run-{key}"
+    return f"{warehouse_root(spark)}/run-{key}-{_PROCESS}"
+
+
+def output_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder under the warehouse root for one job's output."""
+    return f"{warehouse_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def hadoop_fs(spark: SparkSession, path: str):

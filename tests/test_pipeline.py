@@ -1,8 +1,13 @@
 """The full refresh publishes, registers and validates; a rerun is identical.
 Plans keep the work in the JVM and push filters to the scans."""
 
-from pyspark.sql import functions as F
+import os
+import subprocess
+import sys
 
+import pytest
+
+from martforge.plans import pipeline as P
 from martforge.plans import queries as Q
 from martforge.plans.pipeline import PUBLISHED
 
@@ -35,31 +40,37 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     assert "ReadSchema: struct<customer_id:bigint,email:string>" in scan
 
 
-def test_a_failed_refresh_shows_no_partial_tables_and_a_rerun_completes(spark, data_root, monkeypatch):
-    import martforge.plans.pipeline as P
-
+def test_a_failed_refresh_leaves_the_tables_of_the_run_before(spark, data_root, monkeypatch):
     src = f"{data_root}/sf0.001"
     wh = P.Warehouse(f"{spark.conf.get('spark.sql.warehouse.dir')}/failing", "failing_dw")
-    P.full_refresh(spark, src, wh, Q.AS_OF)
-    real = P.build_marts
-
-    def broken(*args):
-        marts = real(*args)
-        # Dividing by zero fails in the tasks (ANSI mode) while the marts are written.
-        marts["yearly_sales"] = marts["yearly_sales"].withColumn("total_orders", F.col("total_orders") / F.lit(0))
-        return marts
-
-    monkeypatch.setattr(P, "build_marts", broken)
-    try:
-        P.full_refresh(spark, src, wh, Q.AS_OF)
-        raise AssertionError("the refresh should have failed")
-    except Exception as e:
-        assert "should have failed" not in str(e)
-    assert not any(spark.catalog.tableExists(f"failing_dw.{n}") for n in P.PUBLISHED)
-    monkeypatch.setattr(P, "build_marts", real)
-    counts = {r.dataset: r.row_count for r in P.full_refresh(spark, src, wh, Q.AS_OF).collect()}
-    assert all(spark.catalog.tableExists(f"failing_dw.{n}") for n in P.PUBLISHED)
-    assert counts["yearly_sales"] == spark.table("failing_dw.yearly_sales").count()
+    P.publish(spark, src, wh, Q.AS_OF)
+    before = {n: (wh.table(spark, n).count(), wh.table(spark, n).inputFiles()) for n in P.PUBLISHED}
+
+    def broken(*args, **kwargs):
+        raise OSError("disk full")
+
+    for stage in ("sales_join", "overwrite_partitioned", "validation_report"):
+        with monkeypatch.context() as m:
+            m.setattr(P, stage, broken)
+            with pytest.raises(OSError):
+                P.publish(spark, src, wh, Q.AS_OF)
+        assert {n: (wh.table(spark, n).count(), wh.table(spark, n).inputFiles()) for n in P.PUBLISHED} == before
+
+
+def test_two_applications_publish_the_same_input_at_once(data_root, tmp_path):
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from martforge.plans import queries as Q\n"
+        "s = (SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".config('spark.sql.shuffle.partitions', '4').config('spark.sql.warehouse.dir', sys.argv[1]).getOrCreate())\n"
+        "for q in (Q.full_refresh_run, Q.warehouse_row_counts): print('ROWS', sorted(map(tuple, q(s, sys.argv[2]).collect())))"
+    )
+    runs = [
+        subprocess.Popen([sys.executable, "-c", code, f"{tmp_path}/warehouse", f"{data_root}/sf0.001"],
+                         stdout=subprocess.PIPE, text=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+        for _ in range(2)
+    ]
+    said = [[x for x in r.communicate(timeout=300)[0].splitlines() if x.startswith("ROWS")] for r in runs]
+    assert len(said[0]) == 2 and said[0] == said[1]
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, data_root):
@@ -69,8 +80,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_root):
 
 def test_refresh_audit_from_observed_counts_equals_the_audit_query(spark, data_root):
     src = f"{data_root}/sf0.001"
-    Q.full_refresh_run(spark, src)
-    wh = Q.warehouse_of(spark, src)
+    wh = Q.published(spark, src)
     published = sorted(map(tuple, spark.read.parquet(f"{wh.root}/cleaning_audit").collect()), key=repr)
     assert published == sorted(map(tuple, Q.cleaning_audit(spark, src).collect()), key=repr)
 
