@@ -1,12 +1,13 @@
 """Connected components of an undirected graph held as an edge table.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among a vertex's neighbours, followed by one pointer-jumping step (a vertex
-adopts its label's label), which shortens long paths geometrically. Each
-round's labels are checkpointed to the session's checkpoint folder, so the
-plan does not grow with the number of rounds and a lost executor costs at
-most one round. The label table is joined with the edges through a
-size-checked lookup join, since a popular vertex has very many edges.
+Two steps alternate until the edges no longer change. In the first, every
+vertex links its larger neighbours to its smallest neighbour; in the second,
+every vertex links its smaller neighbours, and itself, to the smallest of
+them. Both keep components whole, and together they turn each component into a
+star around its smallest vertex in a number of rounds that grows with the
+logarithm of the longest path. Edges are written to the session's checkpoint
+folder after each round, so neither the plan nor the work lost with an
+executor grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -14,54 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits, fits_broadcast, lookup_join
 from martforge.session import checkpoint_root
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    max_rounds: int = 64,
-    limits: JoinLimits = DEFAULT_LIMITS,
-) -> DataFrame:
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each vertex to the smallest in its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them. Edges point from larger to smaller."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """One row per vertex on an edge: (vertex, component), component being the
-    smallest vertex id reachable from it."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
-        edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
-    ).where(F.col("v") != F.col("u")).distinct().checkpoint()
-    labels = both.groupBy("v").agg(F.min(F.least("v", "u")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Both lookups below hold one row per vertex, like the checkpointed
-        # labels, so one measurement of the labels sizes both.
-        small = fits_broadcast(labels, limits)
-        # Smallest label among each vertex's neighbours.
-        neighbour = lookup_join(both, labels.withColumnRenamed("v", "u"), "u", "inner", limits, fits=small).groupBy("v").agg(
-            F.min("label").alias("n_label")
-        )
-        spread = labels.join(neighbour, "v", "left").select(
-            "v", F.least("label", F.coalesce("n_label", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the vertex named by the label.
-        jumped = lookup_join(
-            spread,
-            spread.select(F.col("v").alias("label"), F.col("label").alias("label_of_label")),
-            "label",
-            "left",
-            limits,
-            fits=small,
-        ).select("v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    smallest vertex id reachable from it. Edges with a null end are ignored."""
+    checkpoint_root(edges.sparkSession)
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    loops = ends.where("a = b").select(F.col("a").alias("vertex"), F.col("a").alias("component")).distinct()
+    links = ends.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        links = _link_smaller(_link_larger(links)).checkpoint()
+        # Equal counts and sums of edge hashes: the round has changed nothing.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        state = now
+    stars = links.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    roots = links.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
+    joined = stars.unionByName(roots)
+    return joined.unionByName(loops.join(joined.select("vertex"), "vertex", "left_anti"))
 
 
 def component_table(edges: DataFrame, src: str, dst: str, vertex_name: str) -> DataFrame:
