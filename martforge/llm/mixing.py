@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(rest)
     levelled = weighted.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.col("level"))).over(everything)
+        "level", F.max(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     )
     target = F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit")))
     return levelled.select("source", "source_size", target.alias("target"))
