@@ -42,15 +42,19 @@ TEMPLATES = {
 
 
 def find_notices(texts: pa.Array, templates: list[tuple[str, frozenset]], threshold: float) -> list[tuple[int, int, int, str, float]]:
-    """(text, first byte, end byte, licence, similarity) of each line or paragraph whose best template reaches the threshold."""
+    """(text, first byte, end byte, licence, similarity) of each line or paragraph whose best template reaches the threshold.
+
+    A paragraph counts only if none of its lines does.
+    """
     data, text_starts = string_bytes(pc.utf8_lower(texts))
     low, high = min(len(t) for _, t in templates), max(len(t) for _, t in templates)
     known = np.array(sorted(frozenset().union(*(t for _, t in templates))), np.uint64)
     blank = np.flatnonzero((data[:-1] == 10) & (data[1:] == 10)) + 2
     lines = np.union1d(np.flatnonzero(data == 10) + 1, text_starts)
     paragraphs = np.union1d(blank, text_starts)
-    found = {}
+    found: list[tuple[int, int, str, float]] = []
     for cuts in (lines, paragraphs):
+        taken = np.array([start for start, *_ in found], np.int64)
         begins, ends, words_at = word_spans(data, cuts)
         bigrams, at = join_windows(span_hashes(data, begins, ends), words_at, 2)
         size = np.diff(at)
@@ -64,11 +68,11 @@ def find_notices(texts: pa.Array, templates: list[tuple[str, frozenset]], thresh
                  if 2 * min(len(own), len(t)) >= threshold * (len(own) + len(t))),
                 default=(0, ""),
             )
-            if best[0] >= threshold:
-                span = int(cuts[k]), int(cuts[k + 1])
-                text = int(np.searchsorted(text_starts, span[0], "right")) - 1
-                found.setdefault((text, int(begins[words_at[k]])), (span, best))
-    return [(text, *(x - int(text_starts[text]) for x in span), name, score) for (text, _), (span, (score, name)) in sorted(found.items())]
+            start, stop = int(cuts[k]), int(cuts[k + 1])
+            if best[0] >= threshold and np.searchsorted(taken, start) == np.searchsorted(taken, stop):
+                found.append((start, stop, best[1], best[0]))
+    text = np.searchsorted(text_starts, [start for start, *_ in found], "right") - 1
+    return sorted((int(k), start - int(text_starts[k]), stop - int(text_starts[k]), *notice) for k, (start, stop, *notice) in zip(text, found))
 
 
 def scan_licenses(
