@@ -64,11 +64,12 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Words tied to toxic documents too closely for chance, and how often they are, from (text, label).
 
     A word is counted once for each word that comes before it. Copies and shared
-    passages repeat their neighbours and so count once, whatever their number.
+    passages repeat their neighbours and so count once, whatever their number. A
+    pair that any clean document has is clean.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"))
     pairs = sample.select("label", words.alias("w")).select("label", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("before"))).alias("p"))
-    seen = pairs.where("p.word IS NOT NULL").groupBy("p.word", "p.before").agg(F.max("label").alias("label"))
+    seen = pairs.where("p.word IS NOT NULL").groupBy("p.word", "p.before").agg(F.min("label").alias("label"))
     counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     everything = counts.agg(F.sum("toxic"), F.sum("n"), F.count("*")).first()
     if not everything[0]:
