@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.session import checkpoint_root
+from martforge.session import checkpoint_root, release_shuffles
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     state = None
     while True:
         links = _link_smaller(_link_larger(links)).checkpoint()
+        release_shuffles(edges.sparkSession)
         # Equal counts and sums of edge hashes: the round has changed nothing.
         now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == state:

@@ -45,6 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results no longer in use, which it
+    does when its driver collects garbage. Loops call it once a round."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def staging_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate data."""
     return f"{checkpoint_root(spark).rstrip('/')}/martforge-{label}-{uuid.uuid4().hex[:12]}"
