@@ -51,6 +51,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Money given back, by order line; not part of the warehouse refresh.
+REFUND_LINES_SCHEMA = T.StructType([
+    T.StructField("refund_line_id", T.LongType()),
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("order_item_id", T.LongType()),
+    T.StructField("amount", MONEY),
+])
+
 # Primary key of each raw table.
 KEYS: dict[str, str] = {
     "customers": "customer_id",

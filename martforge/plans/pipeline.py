@@ -36,7 +36,7 @@ from martforge.operators import marts as M
 from martforge.operators.cleaners import CLEANERS
 from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from martforge.operators.quality import labelled_counts, validation_report
-from martforge.operators.sales import SALES_CTES, fact_rows, sales_join
+from martforge.operators.sales import SALES_CTES,fact_rows, sales_join
 from martforge.session import (
     remove_own_folder,
     staging_dir,
@@ -133,16 +133,17 @@ def run_counts(spark: SparkSession, run: Warehouse) -> DataFrame:
 
 def publish(
     spark: SparkSession,
-    raw_dir: str,
+    source: str | dict[str, DataFrame],
     wh: Warehouse,
     as_of: str | datetime,
     limits: JoinLimits = DEFAULT_LIMITS,
 ) -> Warehouse:
     """Run the whole batch job below the root of ``wh``, switch its database to
-    the new tables, and return where this run's files are."""
+    the new tables, and return where this run's files are. ``source`` is the
+    folder of the raw Parquet tables, or the raw tables by name."""
     use_utc(spark)
     wh = wh.new_run()
-    raw = read_all_raw(spark, raw_dir)
+    raw = read_all_raw(spark, source) if isinstance(source, str) else source
     observed: dict[str, tuple[Observation, Observation]] = {}
     writes = []
     for name, df in raw.items():

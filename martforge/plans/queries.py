@@ -9,14 +9,14 @@ functions they call take it as a parameter.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-
-from martforge.model import RAW_TABLES, REPORT_NAMES
-from martforge.model import RAW_SCHEMAS
-from martforge.operators import analytics, cleaners, generate, graph, marts, quality, segments
+from martforge.model import RAW_SCHEMAS, RAW_TABLES, REFUND_LINES_SCHEMA, REPORT_NAMES
+from martforge.operators import analytics, cleaners, extract_audit, generate, graph, marts, merchandise, quality, segments
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, output_dir, run_root, use_utc
@@ -364,6 +364,29 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.repeat_purchase_interval(sales_rows(spark, source_dir))
 
 
+def refund_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    refund_lines = spark.read.schema(REFUND_LINES_SCHEMA).parquet(f"{source_dir}/refund_lines.parquet")
+    return merchandise.refund_rate_by_category(sales_rows(spark, source_dir), cleaned(spark, source_dir, "payments"), refund_lines)
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return merchandise.stock_cover_days(cleaned(spark, source_dir, "products"), sales_rows(spark, source_dir), AS_OF)
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile every column of the five raw tables."""
+    parts = [extract_audit.column_profile(raw(spark, source_dir, n), REPORT_NAMES[n]) for n in RAW_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw rows that cleaning drops as a table, replacing the earlier one."""
+    parts = [
+        extract_audit.rejected_rows(raw(spark, source_dir, n), cleaners.RULES[n], AS_OF, REPORT_NAMES[n]) for n in RAW_TABLES
+    ]
+    return publish(spark, source_dir, "rejected_rows", reduce(DataFrame.unionByName, parts))
+
+
 def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_order_arrivals(cleaned(spark, source_dir, "customer_orders"))
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ["customers", "products", "customer_orders", "order_items", "payments"]
+RAW = ["customers", "products", "customer_orders", "order_items", "payments", "refund_lines"]
 
 
 @pytest.fixture(scope="session")

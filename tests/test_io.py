@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martforge.model import RAW_SCHEMAS
 from martforge.operators import generate
-from martforge.sources import jdbc
+from martforge.sources import catalog, jdbc
 from martforge.sources.csv import land_csv, scan_csv
 from martforge.sources.parquet import overwrite_parquet, overwrite_partitioned
 
@@ -77,6 +77,28 @@ def test_jdbc_round_trip_and_parallel_extract(spark):
         map(tuple, products.collect()), key=repr)
 
 
+def test_no_task_gets_more_than_a_batch(spark):
+    for parts, rows, batch in ((64, 500_000, 5_000), (1, 7, 2), (3, 1_000, 10)):
+        dealt = jdbc.in_batches(spark.range(0, rows, 1, parts), rows, batch)
+        sizes = dealt.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count"), F.sum("count")).first()[0] <= batch
+
+
+def test_names_are_quoted_as_the_database_wants_it(spark):
+    for url in ("jdbc:mysql://h/shop", "jdbc:mariadb://h/shop"):
+        assert jdbc.bounds_query(spark, url, "orders", "order_id") == "(SELECT MIN(`order_id`) AS lo, MAX(`order_id`) AS hi FROM orders) b"
+
+
+def test_recovery_registers_missing_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B")], "id long, country string")
+    back = overwrite_partitioned(rows, str(tmp_path / "f"), "country")
+    catalog.create_database(spark, "recovery_test")
+    catalog.register_table(spark, "recovery_test", "fact", str(tmp_path / "f"), back.schema, "country")
+    assert catalog.partition_row_counts(spark, "recovery_test", "fact", "country").count() == 0
+    catalog.recover_partitions(spark, "recovery_test", "fact")
+    assert sorted(map(tuple, catalog.partition_row_counts(spark, "recovery_test", "fact", "country").collect())) == [("A", 1), ("B", 2)]
+
+
 def test_generators_do_not_depend_on_partitioning(spark):
     a = generate.gen_order_items(spark, 500, 50, 20, seed=7)
     b = generate.gen_order_items(spark, 500, 50, 20, seed=7).repartition(7)
