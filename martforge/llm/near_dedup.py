@@ -14,9 +14,11 @@ Linked documents form classes.
   the group itself. The inverse document frequency therefore varies by a
   quarter only; a steeper one would push real copies below the threshold.
 * Documents with the same shingles are one vertex. In each band's bucket all
-  others are compared with two leaders, never with each other. Buckets that
-  still hold documents of different classes then get new leaders, until a round
-  links fewer than one in a hundred of the documents it looked at.
+  are compared with a few leaders, first by their samples, then by their texts.
+  Buckets that still hold several classes get new and more leaders. A bucket is
+  finished when it holds one class or when all its members have led. Larger
+  crowds of documents that hardly resemble each other are finished when a round
+  of 32 random leaders links nothing any more.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.documents import id_and_text
@@ -38,6 +40,8 @@ CELL_BITS = 20  # of the table of document frequencies
 SLICE = 1 << 15  # its cells are summed in slices of this many
 RARE = 1e-3  # share of documents up to which a shingle counts as rare
 IDF_RANGE = 0.25  # a shingle that no other document has weighs 1 + this, one that all have 1
+LEADERS = (2, 8, 32)  # of a bucket in the first rounds; the last number holds for all later ones
+SLACK = 0.22  # pairs whose share of equal samples is this far below the threshold aren't compared by text
 ID_BITS = 44  # of a shingle's hash; the rest of a word holds the document's number in its batch
 
 
@@ -123,7 +127,7 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarr
 
 
 def signatures(docs: DataFrame, weights, size: int, bands: int, rows: int) -> DataFrame:
-    """For each document two hashes of its weighted shingles and a bucket key for each band."""
+    """For each document two hashes of its weighted shingles, a bucket key for each band and a byte of each sample."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf = weights.value
@@ -133,20 +137,25 @@ def signatures(docs: DataFrame, weights, size: int, bands: int, rows: int) -> Da
                 full = np.diff(bounds) > 0
                 digests = np.zeros((2, len(full)), np.uint64)
                 keys = np.zeros((len(full), bands), np.uint64)
+                samples = np.zeros((len(full), bands * rows), np.uint8)
                 if full.any():
                     for j in (0, 1):
                         part = mix((shingles + np.uint64(j * 7 + 1)) * np.uint64(0x9E3779B97F4A7C15)) * counts.astype(np.uint64)
                         digests[j, full] = np.add.reduceat(part, bounds[:-1][full])
                     drawn = weighted_samples(shingles, counts * idf[_cells(shingles)], bounds, bands * rows)
+                    samples[full] = drawn & np.uint64(0xFF)
                     for b in range(bands):
                         key = np.full(len(drawn), b + 1, np.uint64)
                         for j in range(rows):
                             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, b * rows + j])
                         keys[full, b] = key
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(full * bands)]).astype(np.int32), keys[full].ravel().view(np.int64))
-                yield pa.RecordBatch.from_arrays([block.column("id"), *map(pa.array, digests.view(np.int64)), lists], ["id", "d1", "d2", "keys"])
+                lists = [
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(full * values.shape[1])]).astype(np.int32), values[full].ravel().view(kind))
+                    for values, kind in ((keys, np.int64), (samples, np.int8))
+                ]
+                yield pa.RecordBatch.from_arrays([block.column("id"), *map(pa.array, digests.view(np.int64)), *lists], ["id", "d1", "d2", "keys", "samples"])
 
-    return docs.mapInArrow(sign, "id long, d1 long, d2 long, keys array<long>")
+    return docs.mapInArrow(sign, "id long, d1 long, d2 long, keys array<long>, samples array<tinyint>")
 
 
 def similar_pairs(pairs: DataFrame, weights, size: int, threshold: float) -> DataFrame:
@@ -155,16 +164,16 @@ def similar_pairs(pairs: DataFrame, weights, size: int, threshold: float) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf = weights.value
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                one, two = pa.concat_arrays([batch.column(c).slice(i, 1) for c in ("text_a", "text_b")]), None
-                shingles, counts, bounds = shingle_counts(one, size)
-                one, two = shingles[: bounds[1]], shingles[bounds[1] :]
-                _, at, to = np.intersect1d(one, two, assume_unique=True, return_indices=True)
-                weight = counts * idf[_cells(shingles)]
-                shared = np.minimum(weight[at], weight[bounds[1] + to]).sum()
-                keep[i] = shared >= threshold * (weight.sum() - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            for block in text_blocks(batch, "text_a"):
+                n, sides = block.num_rows, []
+                for text in ("text_a", "text_b"):
+                    shingles, counts, bounds = shingle_counts(block.column(text), size)
+                    sides.append((shingles, np.repeat(np.arange(n, dtype=np.uint64), np.diff(bounds)), counts * idf[_cells(shingles)]))
+                (_, pair, weight), (_, other_pair, other_weight) = sides
+                _, at, to = np.intersect1d(*((of << np.uint64(ID_BITS)) | shingles for shingles, of, _ in sides), assume_unique=True, return_indices=True)
+                shared = np.bincount(pair[at].astype(np.int64), np.minimum(weight[at], other_weight[to]), n)
+                total = np.bincount(pair.astype(np.int64), weight, n) + np.bincount(other_pair.astype(np.int64), other_weight, n)
+                yield block.select(["a", "b"]).filter(pa.array(shared >= threshold * (total - shared)))
 
     return pairs.mapInArrow(compare, "a long, b long")
 
@@ -184,34 +193,39 @@ def near_duplicates(
     source = id_and_text(docs, id_col, text_col)
     weights = spark.sparkContext.broadcast(shingle_weights(source, size))
     signed = signatures(source, weights, size, bands, rows).checkpoint()
-    same = signed.groupBy("d1", "d2").agg(F.min(F.struct("id", "keys")).alias("one")).select("d1", "d2", F.col("one.id").alias("rep"), "one.keys")
-    buckets = same.select("rep", F.explode("keys").alias("key"))
+    same = signed.groupBy("d1", "d2").agg(F.min(F.struct("id", "keys", "samples")).alias("one")).select("d1", "d2", F.col("one.id").alias("rep"), "one.keys", "one.samples")
+    buckets = same.select("rep", "samples", F.explode("keys").alias("key"))
     crowded = buckets.groupBy("key").count().where("count > 1").select("key")
-    buckets = buckets.join(crowded, "key").distinct().checkpoint()
-    members = buckets.select(F.col("rep").alias("id")).distinct()
-    texts = source.join(members, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")).checkpoint()
+    buckets = buckets.join(crowded, "key").dropDuplicates(["key", "rep"]).checkpoint()
+    members = buckets.select("rep").distinct()
+    texts = source.join(members.withColumnRenamed("rep", "id"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")).checkpoint()
 
-    looked_at = members.count()
-    links = None
-    classes = members.select(F.col("id").alias("rep"), F.col("id").alias("class"))
+    classes = members.withColumn("class", F.col("rep"))
+    equal_samples = F.size(F.filter(F.zip_with("samples", "leader.samples", lambda x, y: x == y), lambda same: same))
+    compared = 1  # buckets of up to so many members are finished
     for turn in itertools.count():
-        placed = buckets.join(classes, "rep").select("key", "class", F.struct(F.xxhash64("rep", F.lit(turn)), F.col("rep").alias("id"), "class").alias("one"))
-        leaders = placed.groupBy("key").agg(
-            F.array(F.min("one"), F.max("one")).alias("two"), F.min("class").alias("low"), F.max("class").alias("high")
-        ).where("low != high").select("key", F.explode("two").alias("leader"))
-        pairs = placed.join(leaders, "key").where("class != leader.class").select(
-            F.least("one.id", "leader.id").alias("a"), F.greatest("one.id", "leader.id").alias("b")
-        ).distinct()
+        leaders = LEADERS[min(turn, len(LEADERS) - 1)]
+        placed = buckets.join(classes, "rep")
+        several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+        placed = placed.join(several.where((F.col("low") != F.col("high")) & (F.col("n") > compared)).select("key"), "key").checkpoint()
+        if placed.isEmpty():
+            break
+        buckets = placed.drop("class")
+        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)), "rep"))
+        leading = placed.withColumn("rank", rank).where(F.col("rank") <= leaders).select("key", F.struct("rep", "class", "samples").alias("leader"))
+        pairs = placed.join(leading, "key").where("class != leader.class").where(equal_samples >= (threshold - SLACK) * bands * rows)
+        pairs = pairs.select(F.least("rep", "leader.rep").alias("a"), F.greatest("rep", "leader.rep").alias("b")).distinct()
         for end in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-        found = similar_pairs(pairs.select("a", "b", "text_a", "text_b"), weights, size, threshold).checkpoint()
-        new = found.count()
-        if new:
-            links = found if links is None else links.unionByName(found)
-            grouped = connected_components(links, "a", "b").withColumnRenamed("vertex", "rep")
-            classes = members.select(F.col("id").alias("rep")).join(grouped, "rep", "left").select("rep", F.coalesce("component", "rep").alias("class")).checkpoint()
-        if new <= looked_at / 100:
+        links = similar_pairs(pairs.select("a", "b", "text_a", "text_b"), weights, size, threshold).checkpoint()
+        if not links.isEmpty():
+            for end in ("a", "b"):
+                links = links.join(classes.select(F.col("rep").alias(end), F.col("class").alias(f"class_{end}")), end)
+            merged = connected_components(links, "class_a", "class_b").withColumnRenamed("vertex", "class")
+            classes = classes.join(merged, "class", "left").select("rep", F.coalesce("component", "class").alias("class")).checkpoint()
+        elif leaders == LEADERS[-1]:
             break
+        compared = leaders + 1
 
     # Every document joins its class through its shingles; heavy groups of copies are few and split by Spark's skew handling.
     merged = same.select("d1", "d2", "rep").join(classes, "rep", "left").select("d1", "d2", F.coalesce("class", "rep").alias("class_id"))
