@@ -36,7 +36,7 @@ from martforge.operators import marts as M
 from martforge.operators.cleaners import CLEANERS
 from martforge.operators.joins import DEFAULT_LIMITS, JoinLimits
 from martforge.operators.quality import labelled_counts, validation_report
-from martforge.operators.sales import SALES_CTES, fact_rows, sales_join
+from martforge.operators.sales import FACT_COLUMNS, SALES_CTES, fact_rows, sales_join
 from martforge.session import (
     remove_own_folder,
     staging_dir,
@@ -164,7 +164,7 @@ def publish(
     try:
         sales_join(
             clean["order_items"], clean["customer_orders"], clean["products"], clean["customers"], limits
-        ).write.parquet(staged)
+        ).select(*FACT_COLUMNS, "product_name", "first_name", "last_name").write.parquet(staged)
         sales = spark.read.parquet(staged)
         # One pass over the sales rows for the three calendar marts: the
         # day-level sums are small (one row per day) and checkpointed once.
