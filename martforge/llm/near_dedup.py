@@ -15,15 +15,13 @@ Linked documents form classes.
   quarter only; a steeper one would push real copies below the threshold.
 * Documents with the same shingles are one vertex. In each band's bucket all
   are compared with a few leaders, first by their samples, then by their texts.
-  Buckets that still hold several classes get new and more leaders. A bucket is
-  finished when it holds one class or when all its members have led. Larger
-  crowds of documents that hardly resemble each other are finished when a round
-  of 32 random leaders links nothing any more.
+  That joins most copies at little cost. Where a bucket still holds several
+  classes, every two of its members are compared: two copies of one text may
+  resemble only the text they were made from, which need not be a leader.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +38,9 @@ CELL_BITS = 20  # of the table of document frequencies
 SLICE = 1 << 15  # its cells are summed in slices of this many
 RARE = 1e-3  # share of documents up to which a shingle counts as rare
 IDF_RANGE = 0.25  # a shingle that no other document has weighs 1 + this, one that all have 1
-LEADERS = (2, 8, 32)  # of a bucket in the first rounds; the last number holds for all later ones
+LEADERS = 8  # members of a bucket that all others are compared with first
+BLOCK = 512  # members of a crowded bucket that are compared at once with as many others
+COLUMNS = 4096  # shingles held at once as a table of texts by shingles
 SLACK = 0.22  # pairs whose share of equal samples is this far below the threshold aren't compared by text
 ID_BITS = 44  # of a shingle's hash; the rest of a word holds the document's number in its batch
 
@@ -178,6 +178,87 @@ def similar_pairs(pairs: DataFrame, weights, size: int, threshold: float) -> Dat
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def unfinished(buckets: DataFrame, classes: DataFrame, compared: int) -> DataFrame:
+    """Members, with their classes, of the buckets of more than `compared` members that hold several classes.
+
+    Of buckets with the same members one is enough.
+    """
+    placed = buckets.join(classes, "rep")
+    several = placed.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("rep")).alias("members")
+    )
+    several = several.where((F.col("low") != F.col("high")) & (F.col("n") > compared)).groupBy("members", "n").agg(F.min("key").alias("key"))
+    return placed.join(several.select("key", "n"), "key").checkpoint()
+
+
+def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (rep, class) after joining those whose members a and b are linked."""
+    links = links.checkpoint()
+    if links.isEmpty():
+        return classes
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("rep").alias(end), F.col("class").alias(f"class_{end}")), end)
+    merged = connected_components(links, "class_a", "class_b").withColumnRenamed("vertex", "class")
+    return classes.join(merged, "class", "left").select("rep", F.coalesce("component", "class").alias("class")).checkpoint()
+
+
+def similarities(texts: pa.Array, idf: np.ndarray, size: int) -> np.ndarray:
+    """Weighted Jaccard similarity of every two of the texts."""
+    shingles, counts, bounds = shingle_counts(texts, size)
+    text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), counts)
+    # The n-th occurrence of a shingle is an element of its own, so that the lesser of two counts is what both texts have.
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    weight = np.repeat(idf[_cells(shingles)], counts).astype(np.float64)
+    total = np.bincount(text, weight, len(texts))
+    _, first, column, holders = np.unique(
+        np.repeat(shingles, counts) | (turn.astype(np.uint64) << np.uint64(ID_BITS)), return_index=True, return_inverse=True, return_counts=True
+    )
+    common = holders > 1
+    place = np.cumsum(common) - 1
+    kept = common[column]
+    text, column, weight = text[kept], place[column[kept]], weight[first[common]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(texts), len(texts)))
+    for low in range(0, len(weight), COLUMNS):
+        own = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(texts), min(COLUMNS, len(weight) - low)))
+        held[text[own], column[own] - low] = 1
+        shared += (held * weight[low : low + COLUMNS]) @ held.T
+    np.fill_diagonal(shared, total)
+    return shared / np.maximum(total[:, None] + total - shared, 1e-9)
+
+
+def links_in_crowds(placed: DataFrame, texts: DataFrame, weights, size: int, threshold: float) -> DataFrame:
+    """Links (a, b) that join all members of a bucket which a chain of similar pairs connects.
+
+    Large buckets are dealt into blocks, and every two blocks are compared in a
+    task of their own.
+    """
+
+    def link(group: pa.Table) -> pa.Table:
+        reps, classes = group.column("rep").to_numpy(), group.column("class").to_numpy()
+        if (classes == classes[0]).all():
+            return pa.table({"a": reps[:0], "b": reps[:0]})
+        near = similarities(group.column("text").combine_chunks(), weights.value, size) >= threshold
+        near |= np.eye(len(reps), dtype=bool)
+        least, before = np.arange(len(reps)), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(near, least, len(reps)).min(axis=1)
+        linked = classes != classes[least]
+        return pa.table({"a": reps[linked], "b": reps[least[linked]]})
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("own"))
+    meetings = F.transform(others, lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other))
+    dealt = placed.withColumn("blocks", blocks).withColumn("own", own).select(
+        "key", "rep", "class", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(meetings)).alias("meeting")
+    )
+    dealt = dealt.join(texts.withColumnRenamed("id", "rep"), "rep").select("key", "meeting", "rep", "class", "text")
+    return dealt.groupBy("key", "meeting").applyInArrow(link, "a long, b long").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8, bands: int = 8, rows: int = 3
 ) -> DataFrame:
@@ -202,30 +283,15 @@ def near_duplicates(
 
     classes = members.withColumn("class", F.col("rep"))
     equal_samples = F.size(F.filter(F.zip_with("samples", "leader.samples", lambda x, y: x == y), lambda same: same))
-    compared = 1  # buckets of up to so many members are finished
-    for turn in itertools.count():
-        leaders = LEADERS[min(turn, len(LEADERS) - 1)]
-        placed = buckets.join(classes, "rep")
-        several = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-        placed = placed.join(several.where((F.col("low") != F.col("high")) & (F.col("n") > compared)).select("key"), "key").checkpoint()
-        if placed.isEmpty():
-            break
-        buckets = placed.drop("class")
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)), "rep"))
-        leading = placed.withColumn("rank", rank).where(F.col("rank") <= leaders).select("key", F.struct("rep", "class", "samples").alias("leader"))
-        pairs = placed.join(leading, "key").where("class != leader.class").where(equal_samples >= (threshold - SLACK) * bands * rows)
-        pairs = pairs.select(F.least("rep", "leader.rep").alias("a"), F.greatest("rep", "leader.rep").alias("b")).distinct()
-        for end in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-        links = similar_pairs(pairs.select("a", "b", "text_a", "text_b"), weights, size, threshold).checkpoint()
-        if not links.isEmpty():
-            for end in ("a", "b"):
-                links = links.join(classes.select(F.col("rep").alias(end), F.col("class").alias(f"class_{end}")), end)
-            merged = connected_components(links, "class_a", "class_b").withColumnRenamed("vertex", "class")
-            classes = classes.join(merged, "class", "left").select("rep", F.coalesce("component", "class").alias("class")).checkpoint()
-        elif leaders == LEADERS[-1]:
-            break
-        compared = leaders + 1
+    placed = unfinished(buckets, classes, 1)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep"), "rep"))
+    leading = placed.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("key", F.struct("rep", "class", "samples").alias("leader"))
+    pairs = placed.join(leading, "key").where("class != leader.class").where(equal_samples >= (threshold - SLACK) * bands * rows)
+    pairs = pairs.select(F.least("rep", "leader.rep").alias("a"), F.greatest("rep", "leader.rep").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    classes = merge_classes(classes, similar_pairs(pairs.select("a", "b", "text_a", "text_b"), weights, size, threshold))
+    classes = merge_classes(classes, links_in_crowds(unfinished(buckets, classes, LEADERS + 1), texts, weights, size, threshold))
 
     # Every document joins its class through its shingles; heavy groups of copies are few and split by Spark's skew handling.
     merged = same.select("d1", "d2", "rep").join(classes, "rep", "left").select("d1", "d2", F.coalesce("class", "rep").alias("class_id"))

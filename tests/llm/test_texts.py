@@ -57,6 +57,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sum(r.kept for r in got.values()) == len({r.class_id for r in got.values()})
 
 
+def test_pairs_in_a_crowd_are_linked(spark):
+    rng = random.Random(5)
+    base, rows = prose(rng, 300), []
+    for i in range(400):  # each is 0.7 similar to the others
+        words = list(base)
+        for at in rng.sample(range(300), 6):
+            words[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(words), None, None))
+    rows += [(1000 + i, rows[i][1] + " end", None, None) for i in range(30)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, KIND)).collect()}
+    assert all(got[1000 + i] == got[i] for i in range(30))
+    sets = [frozenset(shingle_counts(pa.array([t]), 5)[0].tolist()) for _, t, *_ in rows]
+    alone = [i for i, own in enumerate(sets[:400]) if i >= 30 and max(len(own & s) / len(own | s) for s in sets if s is not own) < 0.78]
+    assert len(alone) > 100 and all(got[i] == i for i in alone)
+
+
 def test_leaks_and_reworded_questions(spark):
     question = "If a shop sells 12 pens to Anna for 3 dollars each, how much money does Anna pay for 12 pens in total?"
     other = question.replace("12", "40").replace("Anna", "Peter").replace("3 dollars", "7 euros")
