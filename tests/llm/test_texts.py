@@ -87,6 +87,24 @@ def test_leaks_and_reworded_questions(spark):
     assert find_leaks(spark.createDataFrame(rows, KIND), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_a_changed_value(spark):
+    question = "A farmer fills 5 baskets with ripe apples every morning and sells 5 baskets at the market before noon each day"
+    sums = "If one jar holds 3 plums and one box on the upper shelf holds 5 plums then how many are there"
+    rows = [(1, question.replace("sells 5", "sells 6"), None, None), (2, sums.replace("3", "4").replace("5", "4"), None, None)]
+    benchmark = spark.createDataFrame([(1, question), (2, sums)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, KIND), benchmark).collect()} == {(1, 1), (2, 2)}
+
+
+def test_leaks_of_sums_and_short_questions(spark):
+    text = " ".join(prose(random.Random(6), 40))
+    items = ["Compute 12 * 4 + 3 - 8 / 2 + 7 * 5", "What is the capital of France?", "Paris"]
+    rows = [(i, f"{text}. {item} {text}", None, None) for i, item in enumerate(items)]
+    rows += [(3, f"{text}. Compute 11 * 4 + 3 - 8 / 2 + 7 * 6 {text}", None, None), (4, f"{text}. What is the capital of Spain? {text}", None, None)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.reworded for r in find_leaks(spark.createDataFrame(rows, KIND), benchmark).collect()}
+    assert got == {(0, 0): False, (1, 1): False}
+
+
 def test_toxicity_weighs_clauses_and_learns_words(spark):
     rng = random.Random(5)
     rows = [(1, "You are a stupid idiot.", None, None), (2, "They are not stupid.", None, None), (3, "I will kill you!", None, None), (4, "We kill time.", None, None), *ODD]
