@@ -122,6 +122,17 @@ def test_toxicity_weighs_clauses_and_learns_words(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scored)
 
 
+def test_threats_count_if_aimed_at_someone(spark):
+    toxic = ["I will kill you.", "Ich werde dich töten.", "We will destroy all of you."]  # made up for the test
+    clean = ["Beat the eggs. You can burn the sugar. Then beat the cream. They burn wood. Beat the dough."]
+    rows = [(i, text, None, None) for i, text in enumerate(toxic + clean)]
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, KIND)).collect()}
+    assert [scores[i] >= 0.3 for i in range(4)] == [True, True, True, False]
+    docs = spark.createDataFrame([(i, f"word{i} stupid thing", None, None) for i in range(40)], KIND)
+    labels = spark.createDataFrame([(i, 0) for i in range(40)], "doc_id long, toxic int")
+    assert all(r.score < 0.3 for r in score_toxicity(docs, labels).collect())
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
 
