@@ -3,7 +3,8 @@
 A line, or a paragraph of several lines, is compared with the templates by the
 Dice coefficient of their word bigrams, case and punctuation aside. Two texts of
 very different lengths cannot be similar, so only templates of a fitting number
-of bigrams are compared, and lines longer than any template allows are skipped.
+of bigrams are compared. Notices with other words around them are found as runs of
+words that begin and end with bigrams of a template and hold enough of them.
 """
 
 from __future__ import annotations
@@ -41,10 +42,50 @@ TEMPLATES = {
 }
 
 
+def _find_runs(
+    data: np.ndarray, text_starts: np.ndarray, taken: list[tuple[int, int]], templates: list[tuple[str, frozenset]], known: np.ndarray, threshold: float
+) -> list[tuple[int, int, str, float]]:
+    """(first byte, end byte, licence, similarity) of the runs of words most similar to a template, none overlapping another or a taken span."""
+    begins, ends, words_at = word_spans(data, text_starts)
+    bigrams, at = join_windows(span_hashes(data, begins, ends), words_at, 2, short=False)
+    text = np.repeat(np.arange(len(text_starts) - 1), np.diff(at))
+    word = np.arange(len(bigrams)) - at[text] + words_at[text]
+    free = np.ones(len(begins), bool)
+    for start, stop in taken:
+        free[slice(*np.searchsorted(begins, [start, stop]))] = False
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, bigrams), len(known) - 1)] == bigrams)
+    hits = hits[free[word[hits]] & free[word[hits] + 1]]
+    runs = []
+    for name, template in templates:
+        own = hits[np.isin(bigrams[hits], np.fromiter(template, np.uint64))]
+        # A run of n bigrams that shares m with a template of t is at most 2 m / (n + t) similar, and m is at most n and t.
+        least = max(1, int(np.ceil(threshold * len(template) / (2 - threshold) - 1e-9)))
+        most = int(len(template) * (2 - threshold) / threshold + 1e-9)
+        if len(own) < least:
+            continue
+        first, last = own[: len(own) - least + 1], own[least - 1 :]
+        for k in np.flatnonzero((last - first < most) & (text[first] == text[last])):
+            held, best = set(), (0.0, 0, 0)
+            stop = min(first[k] + most, at[text[first[k]] + 1])
+            behind = first[k]
+            for hit in own[k : np.searchsorted(own, stop)]:
+                held.update(bigrams[behind : hit + 1].tolist())
+                behind = hit + 1
+                best = max(best, (2 * len(held & template) / (len(held) + len(template)), len(held), int(hit)))
+            if best[0] >= threshold:
+                runs.append((*best[:2], int(word[first[k]]), int(word[best[2]]) + 2, name))
+    found = []
+    for score, _, low, high, name in sorted(runs, key=lambda run: (-run[0], -run[1], run[2])):
+        if free[low:high].all():
+            free[low:high] = False
+            found.append((int(begins[low]), int(ends[high - 1]), name, score))
+    return found
+
+
 def find_notices(texts: pa.Array, templates: list[tuple[str, frozenset]], threshold: float) -> list[tuple[int, int, int, str, float]]:
-    """(text, first byte, end byte, licence, similarity) of each line or paragraph whose best template reaches the threshold.
+    """(text, first byte, end byte, licence, similarity) of each line, paragraph or run of words whose best template reaches the threshold.
 
-    A paragraph counts only if none of its lines does.
+    A paragraph counts only if none of its lines does, and a run only outside of both.
     """
     data, text_starts = string_bytes(pc.utf8_lower(texts))
     low, high = min(len(t) for _, t in templates), max(len(t) for _, t in templates)
@@ -71,6 +112,7 @@ def find_notices(texts: pa.Array, templates: list[tuple[str, frozenset]], thresh
             start, stop = int(cuts[k]), int(cuts[k + 1])
             if best[0] >= threshold and np.searchsorted(taken, start) == np.searchsorted(taken, stop):
                 found.append((start, stop, best[1], best[0]))
+    found += _find_runs(data, text_starts, [(start, stop) for start, stop, *_ in found], templates, known, threshold)
     text = np.searchsorted(text_starts, [start for start, *_ in found], "right") - 1
     return sorted((int(k), start - int(text_starts[k]), stop - int(text_starts[k]), *notice) for k, (start, stop, *notice) in zip(text, found))
 

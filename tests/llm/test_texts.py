@@ -158,6 +158,18 @@ def test_licences(spark):
     assert rows[0][1][notice.start : notice.stop].strip().startswith("licensed under")
 
 
+def test_licences_within_other_words(spark):
+    header = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    )
+    prose_around = "word " * 500 + "and this work is licensed under the GNU General Public License, version 3, as " + "word " * 500
+    texts = ["Copyright (c) 2020 Example. Released under the MIT License.", header, prose_around, "It was released under the old rules of the public library."]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], KIND)).collect()}
+    assert [got[i].licenses for i in range(4)] == [["MIT"], ["Apache-2.0"], ["GPL-3.0"], []]
+    assert texts[0][got[0].notices[0].start : got[0].notices[0].stop] == "Released under the MIT License"
+
+
 @pytest.mark.parametrize("ends_in", [False, True])
 def test_section_tokens_add_up(spark, ends_in):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
