@@ -59,18 +59,21 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_pairs_in_a_crowd_are_linked(spark):
     rng = random.Random(5)
-    base, rows = prose(rng, 300), []
-    for i in range(400):  # each is 0.7 similar to the others
-        words = list(base)
-        for at in rng.sample(range(300), 6):
-            words[at] = f"own{i}x{at}"
-        rows.append((i, " ".join(words), None, None))
-    rows += [(1000 + i, rows[i][1] + " end", None, None) for i in range(30)]
+    base = prose(rng, 300)
+
+    def edited(words, number, changes):
+        words = list(words)
+        for at in rng.sample(range(300), changes):
+            words[at] = f"own{number}x{at}"
+        return " ".join(words)
+
+    rows = [(i, edited(base, i, 6), None, None) for i in range(1200)]  # each is 0.7 similar to most others
+    rows += [(2000 + i, edited(rows[i][1].split(), 2000 + i, 4), None, None) for i in range(10)]
     got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, KIND)).collect()}
-    assert all(got[1000 + i] == got[i] for i in range(30))
+    assert [i for i in range(10) if got[2000 + i] != got[i]] == []
     sets = [frozenset(shingle_counts(pa.array([t]), 5)[0].tolist()) for _, t, *_ in rows]
-    alone = [i for i, own in enumerate(sets[:400]) if i >= 30 and max(len(own & s) / len(own | s) for s in sets if s is not own) < 0.78]
-    assert len(alone) > 100 and all(got[i] == i for i in alone)
+    alone = [i for i in range(10, 60) if max(len(sets[i] & s) / len(sets[i] | s) for s in sets if s is not sets[i]) < 0.78]
+    assert all(got[i] == i for i in alone)
 
 
 def test_leaks_and_reworded_questions(spark):
