@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from martforge.llm.decontaminate import find_leaks
 from martforge.llm.exact_dedup import exact_duplicates
+from martforge.llm.language_id import fit_languages, predict_language
 from martforge.llm.licenses import scan_licenses
 from martforge.llm.mixing import mix_sources
 from martforge.llm.near_dedup import near_duplicates
+from martforge.llm.periodic_runs import periodic_runs
 from martforge.llm.quality import fit_quality, score_quality
 from martforge.llm.sharding import assign_shards
 from martforge.llm.token_counts import section_tokens
@@ -84,3 +86,31 @@ def tokens_by_section(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its copies."""
     return exact_duplicates(table(spark, folder, "documents"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, the run that repeats its period most, and digests of all runs and of the collapsed text."""
+
+    def compared(x: Column, y: Column) -> Column:
+        """Below 0 where x comes first: by length / period, then by start, then by period."""
+        fewer = y.length * x.period - x.length * y.period
+        return F.signum(F.when(fewer != 0, fewer).when(x.start != y.start, x.start - y.start).otherwise(x.period - y.period)).cast("int")
+
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))), "")
+    found = periodic_runs(docs).withColumn("most", F.get(F.array_sort("runs", compared), F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"most.{name}") for name in ("start", "length", "period")],
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents that name theirs."""
+    docs = table(spark, folder, "documents")
+    measured = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    model = fit_languages(docs.where(~measured))
+    return predict_language(docs, model).select("doc_id", measured.alias("held_out"), "lang_pred", "score")
