@@ -20,6 +20,19 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
+def create_table(spark: SparkSession, database: str, name: str, path: str, schema: T.StructType, partitioned_by: tuple[str, ...] = ()) -> None:
+    """Register ``database.name`` over the files at ``path``, unless it exists.
+
+    Partition columns are text and listed last, as they are stored. The table sees no
+    partition until :func:`recover_partitions` registers them.
+    """
+    fields = [f for f in schema.fields if f.name not in partitioned_by] + [T.StructField(c, T.StringType()) for c in partitioned_by]
+    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+    partitioned = f" PARTITIONED BY ({', '.join(map(_quote, partitioned_by))})" if partitioned_by else ""
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(name)} ({cols}) USING parquet{partitioned} LOCATION '{location}'")
+
+
 def register_table(
     spark: SparkSession,
     database: str,
@@ -28,20 +41,9 @@ def register_table(
     schema: T.StructType,
     partition_column: str | None = None,
 ) -> None:
-    """Drop and recreate ``database.name`` over the files at ``path``.
-
-    A partition column is listed last, as it is stored. The table sees no
-    partition until :func:`recover_partitions` registers them.
-    """
-    fields = [f for f in schema.fields if f.name != partition_column]
-    if partition_column:
-        fields.append(T.StructField(partition_column, T.StringType()))
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
-    full = f"{_quote(database)}.{_quote(name)}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    partitioned = f" PARTITIONED BY ({_quote(partition_column)})" if partition_column else ""
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet{partitioned} LOCATION '{location}'")
+    """Drop and recreate ``database.name`` over the files at ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(name)}")
+    create_table(spark, database, name, path, schema, (partition_column,) if partition_column else ())
 
 
 def recover_partitions(spark: SparkSession, database: str, name: str) -> None:
