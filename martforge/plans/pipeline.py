@@ -15,9 +15,11 @@ Stages, each one Spark job over the previous stage's written output:
 
 Every run writes to a folder of its own below the warehouse root. The catalog
 is switched to it only after every write succeeded, so a run that fails leaves
-the tables of the run before as they were. Folders of earlier runs stay: their
-readers may still be busy, and whoever owns the warehouse decides when to
-remove them.
+the tables of the run before as they were. The database records which run its
+tables belong to and which one they are being switched to: a switch that fails is taken
+back, and one cut off by the end of the process is completed before the next
+reader gets a table. Folders of earlier runs stay: their readers may still be
+busy, and whoever owns the warehouse decides when to remove them.
 """
 
 from __future__ import annotations
@@ -75,6 +77,7 @@ class Warehouse:
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         with _CATALOG:
+            finish_switch(spark, self.database)
             return spark.table(f"{self.database}.{name}")
 
     def new_run(self) -> Warehouse:
@@ -102,15 +105,43 @@ def build_marts(sales: DataFrame, daily_x: DataFrame | None = None) -> dict[str,
 
 
 def register_warehouse(spark: SparkSession, wh: Warehouse) -> None:
-    """Register the fact and marts over their files and recover partitions."""
-    schemas = {name: spark.read.parquet(wh.path(name)).schema for name in PUBLISHED}
+    """Switch the database to the fact and marts in the folder of ``wh``.
+
+    If that fails, its tables are those of the run before again, or absent if
+    there was none.
+    """
     with _CATALOG:
         catalog.create_database(spark, wh.database)
-        for name, schema in schemas.items():
-            catalog.register_table(
-                spark, wh.database, name, wh.path(name), schema, "country" if name == "fact_sales" else None
-            )
-        catalog.recover_partitions(spark, wh.database, "fact_sales")
+        finish_switch(spark, wh.database)
+        before = catalog.database_properties(spark, wh.database).get("run")
+        catalog.set_database_properties(spark, wh.database, switching=wh.root)
+        try:
+            _point_tables(spark, wh)
+        except BaseException:
+            if before:
+                _point_tables(spark, Warehouse(before, wh.database))
+            else:
+                catalog.drop_tables(spark, wh.database, PUBLISHED)
+            catalog.set_database_properties(spark, wh.database, switching="")
+            raise
+        catalog.set_database_properties(spark, wh.database, run=wh.root, switching="")
+
+
+def finish_switch(spark: SparkSession, database: str) -> None:
+    """Complete a switch of tables that was cut off; the run's files were complete before it began."""
+    with _CATALOG:
+        root = catalog.database_properties(spark, database).get("switching")
+        if root:
+            _point_tables(spark, Warehouse(root, database))
+            catalog.set_database_properties(spark, database, run=root, switching="")
+
+
+def _point_tables(spark: SparkSession, wh: Warehouse) -> None:
+    """Register the fact and marts over their files and recover partitions."""
+    schemas = {name: spark.read.parquet(wh.path(name)).schema for name in PUBLISHED}
+    for name, schema in schemas.items():
+        catalog.register_table(spark, wh.database, name, wh.path(name), schema, "country" if name == "fact_sales" else None)
+    catalog.recover_partitions(spark, wh.database, "fact_sales")
 
 
 def full_refresh(

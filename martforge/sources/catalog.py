@@ -7,6 +7,9 @@ a table leaves its files; registering never moves data.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,18 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
+def database_properties(spark: SparkSession, database: str) -> dict[str, str]:
+    """What :func:`set_database_properties` has stored."""
+    described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED {_quote(database)}").collect()}
+    return {k: unquote(v) for k, v in re.findall(r"\(([^(),]+),([^(),]*)\)", described.get("Properties", ""))}
+
+
+def set_database_properties(spark: SparkSession, database: str, **values: str) -> None:
+    """Set several properties in one step."""
+    pairs = ", ".join(f"'{k}' = '{quote(v, safe='/:')}'" for k, v in values.items())
+    spark.sql(f"ALTER DATABASE {_quote(database)} SET DBPROPERTIES ({pairs})")
+
+
 def create_table(spark: SparkSession, database: str, name: str, path: str, schema: T.StructType, partitioned_by: tuple[str, ...] = ()) -> None:
     """Register ``database.name`` over the files at ``path``, unless it exists.
 
@@ -42,10 +57,16 @@ def register_table(
     partition_column: str | None = None,
 ) -> None:
     """Drop and recreate ``database.name`` over the files at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(name)}")
+    drop_tables(spark, database, (name,))
     create_table(spark, database, name, path, schema, (partition_column,) if partition_column else ())
 
 
+def drop_tables(spark: SparkSession, database: str, names: tuple[str, ...]) -> None:
+    """Drop the tables that exist; their files stay."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(name)}")
+
+
 def recover_partitions(spark: SparkSession, database: str, name: str) -> None:
     """Register every partition folder found under the table's location."""
     spark.catalog.recoverPartitions(f"{database}.{name}")

@@ -84,7 +84,7 @@ def test_components_match_union_find(spark):
         ra, rb = find(a), find(b)
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
-    verts = {v for e in edges for v in e if e[0] != e[1]}
+    verts = {v for e in edges for v in e}
     roots = {v: find(v) for v in verts}
     sizes = {r: list(roots.values()).count(r) for r in set(roots.values())}
     assert got == {v: (r, sizes[r]) for v, r in roots.items()}

@@ -2,6 +2,7 @@
 Plans keep the work in the JVM and push filters to the scans."""
 
 import os
+import shutil
 import subprocess
 import sys
 
@@ -57,6 +58,50 @@ def test_a_failed_refresh_leaves_the_tables_of_the_run_before(spark, data_root,
         assert {n: (wh.table(spark, n).count(), wh.table(spark, n).inputFiles()) for n in P.PUBLISHED} == before
 
 
+def test_a_switch_of_tables_is_whole(spark, data_root, monkeypatch):
+    """The registration stops at some table: with an error, which takes it back, or for good, as if the process had ended."""
+    src = f"{data_root}/sf0.001"
+    wh = P.Warehouse(f"{spark.conf.get('spark.sql.warehouse.dir')}/it's (switching)", "switching_dw")
+    register, recover = P.catalog.register_table, P.catalog.recover_partitions
+
+    def folders():
+        return {wh.table(spark, n).inputFiles()[0].split("/" + n)[0] for n in P.PUBLISHED}
+
+    def failing(call, times, real):
+        calls = []
+
+        def maybe(*args, **kwargs):
+            calls.append(1)
+            if call <= len(calls) < call + times:
+                raise OSError("catalog unreachable")
+            return real(*args, **kwargs)
+
+        return maybe
+
+    with monkeypatch.context() as m:
+        m.setattr(P.catalog, "register_table", failing(3, 1, register))
+        with pytest.raises(OSError):
+            P.publish(spark, src, wh, Q.AS_OF)
+    assert P.catalog.list_tables(spark, wh.database) == []
+    first = P.publish(spark, src, wh, Q.AS_OF)
+    before = folders()
+    assert len(before) == 1
+    second = first.new_run()
+    shutil.copytree(*[run.root.removeprefix("file:") for run in (first, second)])
+    for name, real in (("register_table", register), ("recover_partitions", recover)):
+        with monkeypatch.context() as m:
+            m.setattr(P.catalog, name, failing(1 if real is recover else 5, 1, real))
+            with pytest.raises(OSError):
+                P.register_warehouse(spark, second)
+        assert folders() == before and wh.table(spark, "fact_sales").count() > 0
+    with monkeypatch.context() as m:
+        m.setattr(P.catalog, "register_table", failing(5, 99, register))
+        with pytest.raises(OSError):
+            P.register_warehouse(spark, second)
+    after = folders()
+    assert len(after) == 1 and after != before and wh.table(spark, "fact_sales").count() > 0
+
+
 def test_two_applications_publish_the_same_input_at_once(data_root, tmp_path):
     code = (
         "import sys; from pyspark.sql import SparkSession; from martforge.plans import queries as Q\n"
