@@ -4,24 +4,30 @@ The clean orders table is stored partitioned by blocks of consecutive order
 ids. A key's block never changes and a merge never deletes a row, so a merge
 rewrites exactly the blocks of its incoming keys: the current rows of those
 blocks whose key is not incoming, plus the incoming rows. That content is
-first staged in the checkpoint folder, then written back with dynamic
+first staged in a hidden folder of the table, then written back with dynamic
 partition overwrite, so the work follows the incoming keys (order ids rise
 with time, so they cluster in recent blocks), not the table. Merging the same
 extract again rewrites the same blocks with the same rows: a no-op.
+
+A stop while blocks are written back may leave some of them missing. Their rows
+are still staged, and whoever reads or merges next writes them back first.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.cleaners import clean_orders
-from martforge.session import path_exists, remove_own_folder, staging_dir
+from martforge.session import folder_names, path_exists, remove_own_folder, write_marker
 
 BLOCK = "order_block"
 BLOCK_SIZE = 1 << 24
+STAGED = "_merge-"  # Spark skips folders of such names when it reads the table
+DONE = "_written_back"
 
 
 def _with_block(df: DataFrame, block_size: int) -> DataFrame:
@@ -34,9 +40,25 @@ def write_orders_table(df: DataFrame, path: str, block_size: int = BLOCK_SIZE) -
 
 
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
+    finish_merges(spark, path)
     return spark.read.parquet(path).drop(BLOCK)
 
 
+def _write_back(spark: SparkSession, staged: str, path: str) -> None:
+    """Replace the staged blocks of the table, and note in the staged folder that it is done."""
+    blocks = spark.read.parquet(staged)
+    blocks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path)
+    write_marker(spark, f"{staged}/{DONE}")
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Write back what a merge had staged completely when it was stopped."""
+    for name in folder_names(spark, path):
+        staged = f"{path}/{name}"
+        if name.startswith(STAGED) and path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{DONE}"):
+            _write_back(spark, staged, path)
+
+
 def merge_orders(
     spark: SparkSession, path: str, raw_extract: DataFrame, as_of: str | datetime, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -48,18 +70,14 @@ def merge_orders(
     if not path_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(BLOCK).parquet(path)
         return read_orders_table(spark, path)
+    finish_merges(spark, path)
     current = spark.read.parquet(path)
     # The semi join on the partition column lets Spark prune the table to the
     # incoming blocks before it is read.
     touched = current.join(incoming.select(BLOCK).distinct(), BLOCK, "left_semi")
     kept = touched.join(incoming.select("order_id"), "order_id", "left_anti")
-    staged = staging_dir(spark, "merge")
-    try:
-        kept.select(*columns, BLOCK).unionByName(incoming.select(*columns, BLOCK)).write.partitionBy(BLOCK).parquet(staged)
-        (
-            spark.read.parquet(staged).select(*columns, BLOCK).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path)
-        )
-    finally:
-        remove_own_folder(spark, staged)
+    staged = f"{path}/{STAGED}{uuid.uuid4().hex[:12]}"
+    kept.select(*columns, BLOCK).unionByName(incoming.select(*columns, BLOCK)).write.partitionBy(BLOCK).parquet(staged)
+    _write_back(spark, staged, path)
+    remove_own_folder(spark, staged)
     return read_orders_table(spark, path)

@@ -94,6 +94,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, p = hadoop_fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = hadoop_fs(spark, path)

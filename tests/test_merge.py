@@ -1,8 +1,12 @@
 """The orders upsert: replaced, kept, added and moved rows (made up for the test)."""
 
 import os
+import shutil
+
+import pytest
 
 from martforge.model import RAW_SCHEMAS
+from martforge.operators import merge
 from martforge.operators.cleaners import clean_orders
 from martforge.operators.merge import merge_orders, write_orders_table
 
@@ -31,3 +35,22 @@ def test_merge_replaces_keeps_adds_and_is_idempotent(spark, tmp_path):
     assert str(once[0][2]) == "2025-04-01 09:00:00"
     # Blocks 0 (key 1), 1 (keys 2, 3) and 2 (key 4).
     assert sorted(d for d in os.listdir(path) if "=" in d) == ["order_block=0", "order_block=1", "order_block=2"]
+
+
+def test_a_merge_stopped_while_writing_back_is_completed(spark, tmp_path, monkeypatch):
+    schema = RAW_SCHEMAS["customer_orders"]
+    first = spark.createDataFrame([(i, 1, "2025-01-05 10:00:00.0", "pending", "UAE") for i in range(8)], schema)
+    newer = spark.createDataFrame([(i, 2, "2025-01-05 10:00:00.0", "paid", "UAE") for i in (1, 5)], schema)
+    path = str(tmp_path / "orders")
+    write_orders_table(clean_orders(first, AS_OF), path, block_size=2)
+
+    def stopped(spark, staged, path):
+        shutil.rmtree(f"{path}/order_block=0")  # as when the old files are gone and the new ones not there yet
+        raise OSError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_write_back", stopped)
+        with pytest.raises(OSError):
+            merge_orders(spark, path, newer, AS_OF, block_size=2)
+    got = {r.order_id: r.customer_id for r in merge.read_orders_table(spark, path).collect()}
+    assert got == {i: 2 if i in (1, 5) else 1 for i in range(8)}
