@@ -28,6 +28,7 @@ from martforge.session import checkpoint_root
 MOST_PRODUCTS = 1_000_000
 ENTRIES = 1 << 17  # purchases whose vectors are held at once
 SCORES = 1 << 22  # held at once
+JUDGES = 20_000  # customers, about, whose kept purchases decide on the number of patterns
 
 
 def customer_blocks(batch: pa.RecordBatch, products: np.ndarray, most: int, least: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -82,6 +83,36 @@ def purchase_patterns(baskets: DataFrame, products: np.ndarray, patterns: int, p
     return found
 
 
+def scores_by_popularity(popular: np.ndarray, customers: int) -> np.ndarray:
+    return np.broadcast_to(popular, (customers, len(popular)))
+
+
+def best_number_of_patterns(baskets: DataFrame, products: np.ndarray, popular: np.ndarray, found: np.ndarray, most: int) -> int:
+    """How many patterns put most kept purchases among the `most` best products not bought; 0 stands for popularity."""
+    numbers = [0] + [1 << k for k in range(found.shape[1].bit_length()) if 1 << k <= found.shape[1]]
+    shared = baskets.sparkSession.sparkContext.broadcast((products, popular, found))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, popular, found = shared.value
+        hits = np.zeros(len(numbers), np.int64)
+        for batch in batches:
+            kept = dict(zip(batch.column("customer_id").to_pylist(), np.searchsorted(products, batch.column("kept").to_numpy())))
+            for customers, starts, places in customer_blocks(batch, products, SCORES, len(products)):
+                taste, rows = tastes(found, starts, places)[0], np.arange(len(customers))
+                wanted = np.array([kept[c] for c in customers.tolist()])
+                for k, number in enumerate(numbers):
+                    scores = taste[:, :number] @ found[:, :number].T if number else scores_by_popularity(popular, len(customers)).copy()
+                    scores[np.repeat(rows, np.diff(np.append(starts, len(places)))), places] = -np.inf
+                    hits[k] += ((scores > scores[rows, wanted][:, None]).sum(axis=1) < most).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(hits)], ["number", "hits"])
+
+    share = F.lit(JUDGES / max(1, baskets.count()))
+    judges = baskets.where(F.col("kept").isNotNull() & (F.pmod(F.xxhash64("customer_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)))
+    hits = {r.number: r.hits for r in judges.mapInArrow(judge, "number long, hits long").groupBy("number").agg(F.sum("hits").alias("hits")).collect()}
+    best = max(hits, key=lambda number: (hits[number], -number), default=0)
+    return best if best and hits[best] > hits[0] + 2 * hits[0] ** 0.5 else 0  # less may be chance
+
+
 def recommend_products(sales: DataFrame, most: int = 10, patterns: int = 32, passes: int = 5) -> DataFrame:
     """Up to `most` products for each buying customer: (customer_id, rank, product_id, score), best first.
 
@@ -90,22 +121,29 @@ def recommend_products(sales: DataFrame, most: int = 10, patterns: int = 32, pas
     checkpoint_root(sales.sparkSession)
     bought = sales.select("customer_id", "product_id").where("customer_id IS NOT NULL AND product_id IS NOT NULL")
     schema = "customer_id long, rank int, product_id long, score double"
-    baskets = bought.groupBy("customer_id").agg(F.collect_set("product_id").alias("products")).checkpoint()
-    catalogue = baskets.select(F.explode("products").alias("product_id")).distinct()
-    if catalogue.count() > MOST_PRODUCTS:
+    baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("bought"))
+    size = F.size("bought")
+    kept = F.when(size > 1, F.get("bought", F.pmod(F.xxhash64("customer_id"), size).cast("int")))
+    baskets = baskets.withColumn("kept", kept).checkpoint()
+    buyers = baskets.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
+    if buyers.count() > MOST_PRODUCTS:
         raise ValueError(f"recommendations hold a vector per product and take up to {MOST_PRODUCTS} products")
-    products = np.sort(catalogue.toArrow().column("product_id").to_numpy()) if not baskets.isEmpty() else np.empty(0, np.int64)
-    if not len(products):
+    if baskets.isEmpty():
         return sales.sparkSession.createDataFrame([], schema)
-    found = purchase_patterns(baskets, products, min(patterns, len(products)), passes)
-    shared = sales.sparkSession.sparkContext.broadcast((products, found))
+    products, popular = (column.to_numpy() for column in buyers.orderBy("product_id").toArrow().columns)
+    popular = popular / baskets.count()
+    learned = baskets.select("customer_id", F.when(F.col("kept").isNull(), F.col("bought")).otherwise(F.array_remove("bought", F.col("kept"))).alias("products"), "kept")
+    found = purchase_patterns(learned, products, min(patterns, len(products)), passes)
+    number = best_number_of_patterns(learned, products, popular, found, most)
+    shared = sales.sparkSession.sparkContext.broadcast((products, popular, found[:, :number]))
 
     def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, found = shared.value
+        products, popular, found = shared.value
         wanted = min(most, len(products))
         for batch in batches:
             for customers, starts, places in customer_blocks(batch, products, SCORES, len(products)):
-                scores = (tastes(found, starts, places)[0] @ found.T).round(9)
+                scores = tastes(found, starts, places)[0] @ found.T if found.size else scores_by_popularity(popular, len(customers))
+                scores = scores.round(9)
                 scores[np.repeat(np.arange(len(customers)), np.diff(np.append(starts, len(places)))), places] = -np.inf
                 least = -np.partition(-scores, wanted - 1, axis=1)[:, wanted - 1]
                 row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
@@ -116,4 +154,4 @@ def recommend_products(sales: DataFrame, most: int = 10, patterns: int = 32, pas
                 columns = [customers[row], rank.astype(np.int32), products[place], scores[row, place]]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["customer_id", "rank", "product_id", "score"])
 
-    return baskets.mapInArrow(recommend, schema)
+    return baskets.select("customer_id", F.col("bought").alias("products")).mapInArrow(recommend, schema)
