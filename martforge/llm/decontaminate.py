@@ -1,7 +1,8 @@
 """Documents that hold benchmark items, also with other numbers, names or units.
 
 Texts become templates: numbers, names and the units after numbers are replaced
-by placeholders of their type. Windows of eight template words are joined by
+by placeholders of their type. A word with a capital is a name, at the beginning
+of a sentence only if the benchmark never has it in small letters. Windows of eight template words are joined by
 hash with those of the benchmark. Where a document's windows line up with an
 item's, the values in their slots are compared: a re-parameterised question
 replaces each value by one other throughout, whereas chance matches do not.
@@ -31,42 +32,81 @@ BROADCAST_WINDOWS = 500_000
 LEAST_WORDS = 3  # of an item that is looked for inside documents; one or two words are in too many
 
 
-def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and of the template's words, which of them are slots, the bytes of the texts, and the words' first bytes and ends; see word_spans."""
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _lower_case(data: np.ndarray, capital: np.ndarray) -> np.ndarray:
+    return data + (capital * 32).astype(np.uint8)
+
+
+def small_words(texts: DataFrame) -> np.ndarray:
+    """Flags of the words that some text has in small letters and that are thus no names."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                data, text_starts = string_bytes(block.column("text"))
+                begins, ends, _ = word_spans(data, text_starts)
+                small = (data[begins] >= 97) & (data[begins] <= 122)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_cells(span_hashes(data, begins[small], ends[small]))))], ["cell"])
+
+    flags = np.zeros(1 << CELL_BITS, bool)
+    flags[texts.mapInArrow(find, "cell long").distinct().toArrow().column("cell").to_numpy()] = True
+    return flags
+
+
+def template_words(texts: pa.Array, small_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and of the template's words, which of them are slots, the bytes of the texts, and the words' first bytes and ends; see word_spans.
+
+    The parts of a number like 1,000 and of a name like New York are one word here.
+    """
     data, text_starts = string_bytes(texts)
     begins, ends, first = word_spans(data, text_starts)
     capital = (data >= 65) & (data <= 90)
-    small = data.copy()
-    small[capital] += 32
+    small = _lower_case(data, capital)
     hashes = span_hashes(small, begins, ends)
     number = (data[begins] >= 48) & (data[begins] <= 57)
-    # A capital makes a name unless it begins a sentence: then an end mark, a line feed or nothing is before it.
+    # A capital makes a name. Where a sentence begins (an end mark, a line feed or nothing is before it), it must not be a word that is otherwise small.
     before = np.concatenate([np.full(2, 10, np.uint8), data])
     starts_sentence = np.isin(before[begins], np.frombuffer(b".!?:\n\"", np.uint8)) | (before[begins + 1] == 10)
     starts_sentence[first[:-1][np.diff(first) > 0]] = True
-    name = capital[begins] & ~starts_sentence & ~number
+    name = capital[begins] & ~number & ~(starts_sentence & small_words[_cells(hashes)])
     lower, starts = string_bytes(pa.array(UNITS))
     unit = np.isin(hashes, span_hashes(lower, starts[:-1], starts[1:]))
     unit[1:] &= number[:-1]
     unit[:1] = False
+
+    kind = np.select([number, name], [1, 2], 0)
+    goes_on = np.zeros(len(begins) + 1, bool)
+    between = before[begins[1:] + 1]
+    joined = (kind[1:] == 1) & ((between == 44) | (between == 46)) | (kind[1:] == 2) & (between == 32)
+    goes_on[1:-1] = joined & (kind[1:] == kind[:-1]) & (begins[1:] - ends[:-1] == 1)
+    goes_on[first] = False
+    whole = np.flatnonzero(~goes_on[:-1])
+    ends = ends[np.append(whole[1:], len(ends)) - 1] if len(whole) else ends
+    first = np.append(0, np.cumsum(~goes_on[:-1]))[first]
+    begins, hashes, number, name, unit, longer = begins[whole], hashes[whole], number[whole], name[whole], unit[whole], goes_on[whole + 1]
+    hashes[longer] = span_hashes(small, begins[longer], ends[longer])
     template = np.select([number, name, unit], [NUMBER, NAME, UNIT], hashes)
     return hashes, template, number | name | unit, data, np.stack([begins, ends]), first
 
 
-def template_windows(texts: DataFrame, size: int, cells=None, lengths: Sequence[int] = ()) -> DataFrame:
+def template_windows(texts: DataFrame, size: int, small, cells=None, lengths: Sequence[int] = ()) -> DataFrame:
     """(id, at, words, window, places, slots) of each template window; `at` counts the text's windows, `words` the window's words.
 
     `slots` are the values in the window's slots and `places` their words'
     numbers in the text. A window of which more than half is slots has the hash
     of its own words and no slots. So have the windows of the further `lengths`,
-    and a second window of each text shorter than `size`. With `cells`, a
+    and a second window of each text shorter than `size`. `small` is a broadcast
+    of small_words. With `cells`, a
     broadcast table of flags, only windows whose hash falls on a set flag.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
-                literal, template, slots, data, spans, first = template_words(block.column("text"))
+                literal, template, slots, data, spans, first = template_words(block.column("text"), small.value)
                 filled = np.concatenate([[0], np.cumsum(slots)])
                 for length, verbatim in [(size, False), (size, True), *((n, True) for n in lengths)]:
                     whole = length == size  # texts shorter than this have a window
@@ -80,7 +120,7 @@ def template_windows(texts: DataFrame, size: int, cells=None, lengths: Sequence[
                     else:
                         own, keep = join_windows(template, first, length)[0], ~heavy
                     if cells is not None:
-                        keep &= cells.value[(own >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+                        keep &= cells.value[_cells(own)]
                     keep = np.flatnonzero(keep)
                     places = [[] if verbatim else [i for i in range(word[k], stop[k]) if slots[i]] if filled[stop[k]] > filled[word[k]] else [] for k in keep]
                     values = [[data[spans[0, i] : spans[1, i]].tobytes().decode("utf-8", "replace") for i in of] for of in places]
@@ -108,12 +148,14 @@ def find_leaks(
     made from its text.
     """
     spark = docs.sparkSession
-    items = template_windows(id_and_text(benchmark, item_col, item_text_col).dropDuplicates(["id"]), size).checkpoint()
+    asked = id_and_text(benchmark, item_col, item_text_col).dropDuplicates(["id"])
+    small = spark.sparkContext.broadcast(small_words(asked))
+    items = template_windows(asked, size, small).checkpoint()
     flags = np.zeros(1 << CELL_BITS, bool)
     cells = items.select(F.shiftrightunsigned("window", 64 - CELL_BITS).cast("int").alias("cell"), "words").distinct().collect()
     flags[[r.cell for r in cells]] = True
     lengths = sorted({r.words for r in cells if LEAST_WORDS <= r.words < size})
-    found = template_windows(id_and_text(docs, id_col, text_col), size, spark.sparkContext.broadcast(flags), lengths)
+    found = template_windows(id_and_text(docs, id_col, text_col), size, small, spark.sparkContext.broadcast(flags), lengths)
 
     theirs = items.select("window", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("places").alias("item_places"), F.col("slots").alias("item_slots"))
     theirs = F.broadcast(theirs) if items.count() <= BROADCAST_WINDOWS else theirs

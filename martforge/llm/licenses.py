@@ -23,6 +23,7 @@ from martforge.llm.windows import join_windows, span_hashes, string_bytes, text_
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "MIT": [
+        "The MIT License (MIT)",
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -30,16 +31,34 @@ TEMPLATES = {
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions:",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License."],
+    "BSD-3-Clause": [
+        "Released under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.",
+    ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
+for _name, _notices in TEMPLATES.items():
+    _notices.append(f"SPDX-License-Identifier: {_name}")
 
 
 def _find_runs(
@@ -87,7 +106,7 @@ def find_notices(texts: pa.Array, templates: list[tuple[str, frozenset]], thresh
 
     A paragraph counts only if none of its lines does, and a run only outside of both.
     """
-    data, text_starts = string_bytes(pc.utf8_lower(texts))
+    data, text_starts = string_bytes(pc.ascii_lower(texts))  # other letters may change their length
     low, high = min(len(t) for _, t in templates), max(len(t) for _, t in templates)
     known = np.array(sorted(frozenset().union(*(t for _, t in templates))), np.uint64)
     blank = np.flatnonzero((data[:-1] == 10) & (data[1:] == 10)) + 2

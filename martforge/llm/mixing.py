@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.documents import document_id
+from martforge.llm.documents import document_id, free_name, one_row_per_value
 from martforge.session import checkpoint_root
 
 BLOCK_ROWS = 50_000
@@ -96,10 +96,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
     """The rows of the mix in their global order, with the columns of `docs`; a document taken twice is there twice.
 
-    Rows that share an id are one document here; the first by text stands for them.
+    Rows that share an id are one document here, and one of them stands for all.
     """
     key = document_id(id_col, text_col)
     mixed = mix_sources(docs.withColumn(id_col, key), id_col=id_col, text_col=text_col, source_col=source_col, **settings)
-    times = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.min("finish").alias("_finish"))
-    out = docs.withColumn("_id", key).join(times, "_id").withColumn("_finish", F.explode("_finish"))
-    return out.orderBy("_finish", "_id").select(*[F.col(f"`{c}`") for c in docs.columns])
+    own, finish = free_name(docs, "_id"), free_name(docs, "_finish")
+    times = mixed.groupBy(F.col(id_col).alias(own)).agg(F.min("finish").alias(finish))
+    out = one_row_per_value(docs.withColumn(own, key).join(times, own), own).withColumn(finish, F.explode(finish))
+    return out.orderBy(finish, own).select(*[F.col(f"`{c}`") for c in docs.columns])

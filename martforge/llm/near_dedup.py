@@ -15,9 +15,11 @@ Linked documents form classes.
   quarter only; a steeper one would push real copies below the threshold.
 * Documents with the same shingles are one vertex. In each band's bucket all
   are compared with a few leaders, first by their samples, then by their texts.
-  That joins most copies at little cost. Where a bucket still holds several
-  classes, every two of its members are compared: two copies of one text may
-  resemble only the text they were made from, which need not be a leader.
+  Those lead that share most buckets with others, as the text does that others
+  were made from. That joins most copies at little cost. Where a bucket still
+  holds several classes, its members outside the largest class are compared with
+  all others: two copies of one text may resemble only that text, which need
+  not be a leader.
 """
 
 from __future__ import annotations
@@ -39,9 +41,10 @@ SLICE = 1 << 15  # its cells are summed in slices of this many
 RARE = 1e-3  # share of documents up to which a shingle counts as rare
 IDF_RANGE = 0.25  # a shingle that no other document has weighs 1 + this, one that all have 1
 LEADERS = 8  # members of a bucket that all others are compared with first
+LED = 1024  # members of a bucket that meet its leaders in one task
 BLOCK = 512  # members of a crowded bucket that are compared at once with as many others
 COLUMNS = 4096  # shingles held at once as a table of texts by shingles
-SLACK = 0.22  # pairs whose share of equal samples is this far below the threshold aren't compared by text
+SLACK = 0.3  # pairs whose share of equal samples is this far below the threshold aren't compared by text
 ID_BITS = 44  # of a shingle's hash; the rest of a word holds the document's number in its batch
 
 
@@ -232,8 +235,9 @@ def similarities(texts: pa.Array, idf: np.ndarray, size: int) -> np.ndarray:
 def links_in_crowds(placed: DataFrame, texts: DataFrame, weights, size: int, threshold: float) -> DataFrame:
     """Links (a, b) that join all members of a bucket which a chain of similar pairs connects.
 
-    Large buckets are dealt into blocks, and every two blocks are compared in a
-    task of their own.
+    Large buckets are dealt into blocks, each of the largest class or of the
+    others. A block of others is compared with every other block in a task of its
+    own; what is in the largest class is linked already.
     """
 
     def link(group: pa.Table) -> pa.Table:
@@ -248,13 +252,16 @@ def links_in_crowds(placed: DataFrame, texts: DataFrame, weights, size: int, thr
         linked = classes != classes[least]
         return pa.table({"a": reps[linked], "b": reps[least[linked]]})
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("own"))
-    meetings = F.transform(others, lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other))
-    dealt = placed.withColumn("blocks", blocks).withColumn("own", own).select(
-        "key", "rep", "class", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(meetings)).alias("meeting")
-    )
+    sizes = placed.groupBy("key", "class").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("n"))
+    others, blocks = F.ceil((F.col("n") - F.col("most.count")) / BLOCK), F.ceil(F.col("most.count") / BLOCK)
+    largest = largest.select("key", F.col("most.class").alias("largest"), others.cast("int").alias("others"), (others + blocks).cast("int").alias("blocks"))
+    settled = F.col("class") == F.col("largest")
+    within = F.pmod(F.xxhash64("rep"), F.when(settled, F.col("blocks") - F.col("others")).otherwise(F.col("others"))).cast("int")
+    own = within + F.when(settled, F.col("others")).otherwise(0)
+    met = F.filter(F.sequence(F.lit(0), F.when(settled, F.col("others")).otherwise(F.col("blocks")) - 1), lambda other: other != F.col("own"))
+    meetings = F.transform(met, lambda other: F.least("own", other) * F.col("blocks") + F.greatest("own", other))
+    dealt = placed.drop("n").join(largest, "key").withColumn("own", own).select("key", "rep", "class", F.explode(meetings).alias("meeting"))
     dealt = dealt.join(texts.withColumnRenamed("id", "rep"), "rep").select("key", "meeting", "rep", "class", "text")
     return dealt.groupBy("key", "meeting").applyInArrow(link, "a long, b long").distinct()
 
@@ -276,7 +283,7 @@ def near_duplicates(
     signed = signatures(source, weights, size, bands, rows).checkpoint()
     same = signed.groupBy("d1", "d2").agg(F.min(F.struct("id", "keys", "samples")).alias("one")).select("d1", "d2", F.col("one.id").alias("rep"), "one.keys", "one.samples")
     buckets = same.select("rep", "samples", F.explode("keys").alias("key"))
-    crowded = buckets.groupBy("key").count().where("count > 1").select("key")
+    crowded = buckets.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
     buckets = buckets.join(crowded, "key").dropDuplicates(["key", "rep"]).checkpoint()
     members = buckets.select("rep").distinct()
     texts = source.join(members.withColumnRenamed("rep", "id"), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")).checkpoint()
@@ -284,9 +291,14 @@ def near_duplicates(
     classes = members.withColumn("class", F.col("rep"))
     equal_samples = F.size(F.filter(F.zip_with("samples", "leader.samples", lambda x, y: x == y), lambda same: same))
     placed = unfinished(buckets, classes, 1)
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep"), "rep"))
-    leading = placed.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("key", F.struct("rep", "class", "samples").alias("leader"))
-    pairs = placed.join(leading, "key").where("class != leader.class").where(equal_samples >= (threshold - SLACK) * bands * rows)
+    shared = buckets.groupBy("rep").agg(F.sum("held").alias("shared"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("shared"), F.xxhash64("rep"), "rep"))
+    leading = placed.join(shared, "rep").withColumn("rank", rank).where(F.col("rank") <= LEADERS)
+    # A crowded bucket's members are spread over several tasks, and its leaders go to each.
+    tasks = F.ceil(F.col("n") / LED).cast("int")
+    leading = leading.select("key", F.struct("rep", "class", "samples").alias("leader"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+    pairs = placed.withColumn("task", F.pmod(F.xxhash64("rep"), tasks).cast("int")).join(leading, ["key", "task"])
+    pairs = pairs.where("class != leader.class").where(equal_samples >= (threshold - SLACK) * bands * rows)
     pairs = pairs.select(F.least("rep", "leader.rep").alias("a"), F.greatest("rep", "leader.rep").alias("b")).distinct()
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)

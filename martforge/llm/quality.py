@@ -166,7 +166,10 @@ def fit_lines(figures: np.ndarray, length: np.ndarray, first: np.ndarray, good:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel:
-    """Fit to at most about MOST_LABELLED labelled documents; only their lines' figures reach the driver."""
+    """Fit to at most about MOST_LABELLED labelled documents; only their lines' figures reach the driver.
+
+    Without good and bad ones among them the model can't tell texts apart and gives 0.7 to each that has a line.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +182,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     rows = sample.select("text", "label").mapInArrow(measure, "label int, figures binary, length binary").collect()
     rows = sorted((r for r in rows if r.length), key=lambda r: (bytes(r.figures), r.label))
     if len({r.label for r in rows}) < 2:
-        raise ValueError("labelled documents of both kinds are needed")
+        inputs = with_neighbours(np.zeros((1, FIGURES), np.float32), np.array([0, 1])).shape[1]
+        return LineModel(np.zeros(inputs), np.ones((2, 2)))
     length = np.frombuffer(b"".join(r.length for r in rows), np.int64)
     figures = np.frombuffer(b"".join(r.figures for r in rows), np.float32).reshape(-1, FIGURES)
     first = np.concatenate([[0], np.cumsum([len(r.length) // 8 for r in rows])])

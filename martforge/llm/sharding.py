@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.documents import document_id
+from martforge.llm.documents import document_id, free_name
 
 SLOTS = 65537
 
@@ -47,8 +47,9 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], id_col: str = "doc_id"
     """
     spark = docs.sparkSession
     numbers = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
+    at, name = free_name(docs, "_slot"), free_name(docs, "_shard")
     names = F.array(*map(F.lit, shards))
-    table = spark.range(1).select(F.posexplode(numbers).alias("_slot", "_number")).select("_slot", F.get(names, F.col("_number")).alias("_shard"))
+    table = spark.range(1).select(F.posexplode(numbers).alias(at, "number")).select(at, F.get(names, F.col("number")).alias(name))
     slot = F.pmod(F.xxhash64(document_id(id_col, text_col)), F.lit(slots)).cast("int")
-    placed = docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot")
-    return placed.withColumns({"slot": F.col("_slot"), "shard": F.col("_shard")}).drop("_slot", "_shard")
+    placed = docs.withColumn(at, slot).join(F.broadcast(table), at)
+    return placed.withColumns({"slot": F.col(at), "shard": F.col(name)}).drop(at, name)

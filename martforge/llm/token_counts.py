@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martforge.llm.documents import id_and_text
+from martforge.llm.documents import document_id
 
 # How byte-level vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,10 +40,18 @@ def _encoder(ranks) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}), lengths
 
 
-def attribute_tokens(text: str, encoder: tiktoken.Encoding, lengths: np.ndarray, ends_in: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """First character of each section (one more entry ends the last), and the tokens of each. Sections are lines with their line feed."""
+def attribute_tokens(text: str, encoder: tiktoken.Encoding, lengths: np.ndarray, ends_in: bool = False, starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First character of each section (one more entry ends the last), and the tokens of each.
+
+    Sections begin at the characters `starts`, or are lines with their line feed.
+    """
     data = np.frombuffer(text.encode(), np.uint8)
     edges = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1, [len(data)]]) if len(data) else np.array([0, 0])
+    if starts is not None:
+        heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        inside = [at for at in starts if at is not None and 0 < at < len(heads) - 1]
+        edges = np.unique(np.concatenate([[0], heads[np.array(inside, np.int64)]]))
+        edges = np.append(edges, len(data))
     stops = np.cumsum(lengths[encoder.encode_to_numpy(text, disallowed_special=())]) if len(data) else np.empty(0, np.int64)
     at = stops - 1 if ends_in else np.concatenate([[0], stops[:-1]])[: len(stops)]
     counts = np.bincount(np.searchsorted(edges, at, "right") - 1, minlength=len(edges) - 1)
@@ -51,10 +60,15 @@ def attribute_tokens(text: str, encoder: tiktoken.Encoding, lengths: np.ndarray,
 
 
 def section_tokens(
-    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", ends_in: bool = False
+    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", ends_in: bool = False,
+    starts_col: str | None = None,
 ) -> DataFrame:
     """One row per section: (id_col, section, start, stop, tokens), start and stop in characters.
 
+    Sections are lines, or begin at 0 and at the characters listed in the column
+    `starts_col`, such as where each field of a record starts; a null list means
+    lines. A token belongs to the section that it begins in, or with `ends_in` to the one it ends in.
+
     `vocabulary` is a rank file, by default byte_bpe_50k.tiktoken in the folder
     that TOKENIZER_DIR names. The tokens of a document's sections add up to those
     of its text. Null and empty texts have one empty section without tokens; a
@@ -67,7 +81,7 @@ def section_tokens(
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                found = [attribute_tokens(text.as_py(), encoder, lengths, ends_in) for text in part.column("text")]
+                found = [attribute_tokens(text.as_py(), encoder, lengths, ends_in, starts.as_py()) for text, starts in zip(part.column("text"), part.column("starts"))]
                 sections = np.array([len(tokens) for _, tokens in found])
                 columns = [
                     np.repeat(part.column("id").to_numpy(), sections),
@@ -78,4 +92,6 @@ def section_tokens(
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "section", "start", "stop", "tokens"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(count, "id long, section long, start long, stop long, tokens long").withColumnRenamed("id", id_col)
+    starts = F.col(starts_col).cast("array<long>") if starts_col else F.lit(None).cast("array<long>")
+    texts = docs.select(document_id(id_col, text_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), starts.alias("starts"))
+    return texts.mapInArrow(count, "id long, section long, start long, stop long, tokens long").withColumnRenamed("id", id_col)

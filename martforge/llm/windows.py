@@ -1,19 +1,25 @@
 """Hashes of words and of word windows, computed on whole Arrow string columns.
 
-A word is a run of ASCII letters and digits and of any non-ASCII characters,
-compared in lower case. The hash of a word depends on its bytes alone, so
-equal words get equal hashes on every executor and in every run.
+A word is a run of letters, digits and their accents, compared in lower case.
+Scripts written without spaces have a word for each character. The hash of a
+word depends on its bytes alone, so equal words get equal hashes on every
+executor and in every run.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+# Code points of scripts without spaces: Thai to Myanmar, Khmer, kana, and ideographs.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+BETWEEN, PART, ALONE = range(3)  # what a character is to words
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -42,12 +48,48 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_spans(data: np.ndarray, text_starts: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the first word number of each text (one more entry ends the last)."""
+@cache
+def character_kinds() -> np.ndarray:
+    """What each code point is to words."""
+    kinds = np.array([chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" for c in range(0x20000)], np.uint8)
+    kinds = np.append(kinds, np.zeros(0x110000 - len(kinds), np.uint8))
+    for low, high in UNSPACED:
+        kinds[low : high + 1] *= ALONE
+    kinds[0x20000:0x40000] = ALONE
+    return kinds
+
+
+def byte_kinds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the character of each byte of UTF-8 is to words, and the first bytes of those that are words alone."""
+    table = character_kinds()
+    kinds = table[data]
+    first = np.flatnonzero(data >= 0xC0)
+    if not len(first):
+        return kinds, first
+    size = 2 + (data[first] >= 0xE0) + (data[first] >= 0xF0)
+    code = data[first].astype(np.int64) & (0x7F >> size)
+    for k in range(1, 4):
+        longer = size > k
+        code[longer] = (code[longer] << 6) | (data[first[longer] + k] & 0x3F)
+    own = table[code]
+    for k in range(4):
+        kinds[first[size > k] + k] = own[size > k]
+    return kinds, first[own == ALONE]
+
+
+def word_spans(data: np.ndarray, text_starts: np.ndarray, is_word: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the first word number of each text (one more entry ends the last).
+
+    `is_word` may say for each byte whether it belongs to words, in place of the rule above.
+    """
+    kinds, alone = byte_kinds(data) if is_word is None else (is_word[data], np.empty(0, np.int64))
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = is_word[data]
+    inside[:-1] = kinds != BETWEEN
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if len(alone):
+        after = alone + 2 + (data[alone] >= 0xE0) + (data[alone] >= 0xF0)
+        begins[alone], begins[after] = True, inside[after]
     cuts = text_starts[text_starts < len(data)]
     begins[cuts] = inside[cuts]
     starts = np.flatnonzero(begins)

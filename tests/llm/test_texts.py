@@ -34,6 +34,11 @@ def test_windows_depend_on_words_only():
     assert (word_windows(texts.slice(2), 5)[0] == hashes[3:]).all()
 
 
+def test_typographic_marks_and_scripts_without_spaces():
+    hashes, at = word_windows(pa.array(["an \u201cidiot\u201d\u2026 \u2013 \u00bfno?", 'an "idiot"... - no', "l\u2019\u00e9t\u00e9", "\u65e5\u672c\u8a9e\u306ex1", "\u0939\u093f\u0928\u094d\u0926\u0940 \U0001f642 a"]), 1)
+    assert np.diff(at).tolist() == [3, 3, 2, 5, 2] and (hashes[:3] == hashes[3:6]).all()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(prose(rng, 150)), None, None) for i in range(60)]
@@ -90,6 +95,14 @@ def test_leaks_and_reworded_questions(spark):
     assert find_leaks(spark.createDataFrame(rows, KIND), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_names_that_begin_sentences(spark):
+    question = "Tom has 5 apples in a bag. Tom buys 1,000 more in New York. How many apples does he have now?"
+    asked = [question.replace("Tom", "Anna").replace("5", "17").replace("1,000", "900").replace("New York", "Paris"), "Tom has apples and many more in the bag he has now"]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = find_leaks(spark.createDataFrame([(i, f"Some words. {text} And others.", None, None) for i, text in enumerate(asked)], KIND), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.reworded) for r in got] == [(0, 1, True)]
+
+
 def test_leaks_with_a_changed_value(spark):
     question = "A farmer fills 5 baskets with ripe apples every morning and sells 5 baskets at the market before noon each day"
     sums = "If one jar holds 3 plums and one box on the upper shelf holds 5 plums then how many are there"
@@ -136,6 +149,19 @@ def test_threats_count_if_aimed_at_someone(spark):
     assert all(r.score < 0.3 for r in score_toxicity(docs, labels).collect())
 
 
+def test_an_insult_in_quotation_marks(spark):
+    texts = ["You are an \u201cidiot\u201d\u2026", "Du bist ein \u00bbTrottel\u00ab.", "\u00a1Eres un est\u00fapido!"]  # made up for the test
+    assert all(r.score >= 0.3 for r in score_toxicity(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], KIND)).collect())
+
+
+def test_quality_without_labels(spark):
+    docs = spark.createDataFrame([(1, "A line.", None, None), *ODD], KIND)
+    for known in ([], [(1, 1)]):
+        model = fit_quality(docs, spark.createDataFrame(known, "doc_id long, quality int"))
+        got = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+        assert got[1] == 0.7 and got[900] == got[901] == 0
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
 
@@ -173,6 +199,38 @@ def test_licences_within_other_words(spark):
     assert texts[0][got[0].notices[0].start : got[0].notices[0].stop] == "Released under the MIT License"
 
 
+def test_licence_headers_and_positions(spark):
+    texts = {
+        "MIT": "\u0130\u0130\u0130 caf\u00e9\n// SPDX-License-Identifier: MIT\ncode", "GPL-3.0": "# This program is free software: you can redistribute it and/or modify\n# it under the terms "
+        "of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+    }
+    got = scan_licenses(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts.values())], KIND)).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [[name] for name in texts]
+    for r, text in zip(got, texts.values()):
+        assert all("icen" in (found := text.encode()[n.start : n.stop].decode()) or "Redistribution" in found for n in r.notices)
+
+
+@pytest.mark.parametrize("ends_in", [False, True])
+def test_tokens_of_given_sections(spark, ends_in):
+    """Against a look at each token's own text; \u00fc and the smiley have several bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoder = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    texts = [("title\u00fcber body \U0001f642 of the text", [0, 5, 12]), ("one field", []), ("lines\nhere", None), ("", [0, 3]), ("clamped", [-1, 3, 99, None, 3])]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, begins array<int>")
+    got = section_tokens(rows, path, ends_in=ends_in, starts_col="begins").orderBy("doc_id", "section").collect()
+    for i, (text, starts) in enumerate(texts):
+        inside = [6] if starts is None else sorted({s for s in starts if s and 0 < s < len(text)})
+        edges, want, at = [0, *inside, len(text)], [0] * (len(inside) + 1), 0
+        edge_bytes = [len(text[:e].encode()) for e in edges]
+        for token in encoder.encode_ordinary(text):
+            size = len(encoder.decode_single_token_bytes(token))
+            place = at + size - 1 if ends_in else at
+            want[max(k for k in range(len(want)) if edge_bytes[k] <= place)] += 1
+            at += size
+        assert [(r.start, r.stop, r.tokens) for r in got if r.doc_id == i] == list(zip(edges, edges[1:], want))
+
+
 @pytest.mark.parametrize("ends_in", [False, True])
 def test_section_tokens_add_up(spark, ends_in):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
