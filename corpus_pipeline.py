@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.decontaminate import find_leaks
-from martforge.llm.documents import document_id
+from martforge.llm.documents import document_id, free_name, one_row_per_value
 from martforge.llm.mixing import mixed_documents
 from martforge.llm.near_dedup import near_duplicates
 from martforge.llm.quality import fit_quality, score_quality
@@ -22,19 +22,22 @@ from martforge.session import staging_dir
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of good quality."""
     model = fit_quality(table(spark, folder, "documents"), training_labels(spark, folder))
-    return score_quality(docs, model, into="_score").where("_score >= 0.7").drop("_score")
+    score = free_name(docs, "score")
+    return score_quality(docs, model, into=score).where(F.col(score) >= 0.7).drop(score)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates; of rows with the same id one stays."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.withColumn("_id", document_id()).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    """One document of each class of near duplicates, and one of the rows that share an id."""
+    own = free_name(docs, "id")
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias(own))
+    return one_row_per_value(docs.withColumn(own, document_id()).join(kept, own, "left_semi"), own).drop(own)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.withColumn("_id", document_id()).join(leaks, "_id", "left_anti").select(*docs.columns)
+    own = free_name(docs, "id")
+    leaks = find_leaks(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias(own)).distinct()
+    return docs.withColumn(own, document_id()).join(leaks, own, "left_anti").drop(own)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
