@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.model import RAW_SCHEMAS, RAW_TABLES, REFUND_LINES_SCHEMA, REPORT_NAMES
-from martforge.operators import analytics, cleaners, extract_audit, generate, graph, marts, merchandise, quality, recommendations, segments
+from martforge.operators import analytics, cleaners, extract_audit, generate, graph, marts, merchandise, quality, recommendations, segments, survival
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, output_dir, run_root, use_utc
@@ -490,3 +490,8 @@ def gen_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten products for each buying customer, none of them bought before."""
     return recommendations.recommend_products(sales_rows(spark, source_dir))
+
+
+def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers still waiting to buy again after each number of days."""
+    return survival.repurchase_curve(sales_rows(spark, source_dir), AS_OF)
