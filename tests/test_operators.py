@@ -155,14 +155,16 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     big = spark.createDataFrame([(i, 1 if i % 3 == 0 else i) for i in range(3000)], "id long, k long").repartition(8)
     dim = spark.createDataFrame([(k, f"c{k}") for k in range(3000)], "k long, name string")
     limits = JoinLimits(max_broadcast_rows=0, sample_fraction=1.0, hot_share=0.05, salts=8)
-    # Tiny inputs would otherwise be coalesced into one partition after the shuffle.
+    # Tiny inputs would otherwise be coalesced into one partition after the shuffle, or broadcast once measured.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = lookup_join(big, dim, "k", "inner", limits)
         rows = joined.count()
         spread = joined.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert rows == 3000
     assert spread >= 4
 
