@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.model import RAW_SCHEMAS, RAW_TABLES, REFUND_LINES_SCHEMA, REPORT_NAMES
-from martforge.operators import analytics, cleaners, extract_audit, generate, graph, marts, merchandise, quality, recommendations, segments, survival
+from martforge.operators import analytics, buyer_sketches, cleaners, extract_audit, generate, graph, marts, merchandise, quality, recommendations
+from martforge.operators import references, segments, sequences, survival
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, output_dir, run_root, use_utc
@@ -495,3 +496,26 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of customers still waiting to buy again after each number of days."""
     return survival.repurchase_curve(sales_rows(spark, source_dir), AS_OF)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of categories that at least a tenth of the buying customers follow."""
+    return sequences.purchase_sequences(sales_rows(spark, source_dir))
+
+
+def period_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers of every period of whole months, from summaries stored once per sales day."""
+    path = output_dir(spark, "buyers-by-day")
+    buyer_sketches.store_day_summaries(sales_rows(spark, source_dir), path)
+    return buyer_sketches.buyers_by_month_pair(spark, path)
+
+
+def extract_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw tables and the refund lines, by name."""
+    refund_lines = spark.read.schema(REFUND_LINES_SCHEMA).parquet(f"{source_dir}/refund_lines.parquet")
+    return {name: raw(spark, source_dir, name) for name in RAW_TABLES} | {"refund_lines": refund_lines}
+
+
+def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the extract that refer to a key of another table, and how completely."""
+    return references.find_references(extract_tables(spark, source_dir))
