@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.model import RAW_SCHEMAS, RAW_TABLES, REFUND_LINES_SCHEMA, REPORT_NAMES
 from martforge.operators import analytics, buyer_sketches, cleaners, extract_audit, generate, graph, marts, merchandise, quality, recommendations
-from martforge.operators import references, segments, sequences, survival
+from martforge.operators import references, sales_changes, segments, sequences, stray_payments, survival
 from martforge.operators.sales import FACT_COLUMNS, fact_rows, sales_join
 from martforge.plans.pipeline import PUBLISHED, Warehouse, ensure_published, full_refresh, register_warehouse
 from martforge.session import database_name, output_dir, run_root, use_utc
@@ -519,3 +519,14 @@ def extract_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the extract that refer to a key of another table, and how completely."""
     return references.find_references(extract_tables(spark, source_dir))
+
+
+def match_stray_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments without a valid order reference, with the order each was meant for where that is clear."""
+    payments, orders = raw(spark, source_dir, "payments"), raw(spark, source_dir, "customer_orders")
+    return stray_payments.match_stray_payments(payments, orders, sales_rows(spark, source_dir))
+
+
+def category_sales_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unusual sales days and lasting changes of the sales level per category."""
+    return sales_changes.category_sales_changes(sales_rows(spark, source_dir))
