@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving raw files.
 
-Both jobs use ``foreachBatch`` with a checkpoint location: the stream's offsets
+The jobs use ``foreachBatch`` with a checkpoint location: the stream's offsets
 say which files each micro-batch holds, and every batch writes only partitions
 named by its batch id (dynamic partition overwrite), so a batch that is replayed
 after a restart replaces its own earlier output instead of adding to it. No
