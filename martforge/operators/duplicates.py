@@ -44,7 +44,8 @@ def similar_customers(customers: DataFrame, most: int = 2) -> DataFrame:
     entries = F.array_distinct(F.transform(left, lambda rest: F.xxhash64("country", F.substring(rest, 1, WINDOW - most))))
     filed = names.select("name_id", F.explode(entries).alias("entry"))
     other = filed.withColumnRenamed("name_id", "other_id")
-    met = filed.join(other, "entry").where("name_id < other_id").select("name_id", "other_id").distinct()
+    # A name has hundreds of entries, which Spark's estimate of their size leaves out: it would broadcast them all.
+    met = filed.hint("merge").join(other.hint("merge"), "entry").where("name_id < other_id").select("name_id", "other_id").distinct()
     for end in ("name", "other"):
         met = met.join(names.select(F.col("name_id").alias(f"{end}_id"), F.col("name").alias(f"{end}_text")), f"{end}_id")
     close = met.withColumn("distance", F.levenshtein("name_text", "other_text")).where(F.col("distance") <= most)

@@ -42,3 +42,12 @@ def test_every_close_pair_is_found_once(spark):
 
 def test_no_customers(spark):
     assert similar_customers(spark.createDataFrame([], KIND)).isEmpty()
+
+
+def test_entries_of_names_are_never_broadcast(spark):
+    people = spark.createDataFrame([(i, f"Ann{i}", "Example", "Oman", None) for i in range(50)], KIND)
+    found = similar_customers(people)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "[entry#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
