@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions import utc_date
 from martforge.session import checkpoint_root
 
+#: Customers times sequences that a task looks at together.
+CELLS = 2_000_000
+
 
 def purchase_sequences(sales: DataFrame, min_customers: int = 10, min_share: float = 0.1) -> DataFrame:
     """Sequences of two or more categories that many customers follow: (categories, customers, next_share).
@@ -19,77 +23,102 @@ def purchase_sequences(sales: DataFrame, min_customers: int = 10, min_share: flo
     ``min_customers`` and by ``min_share`` of all buying customers are returned, of any length.
     ``next_share`` is the share of those who follow all but the last category that buy it too.
 
-    Sequences grow by one category a round. For each customer and sequence only the earliest time at which the
-    customer has completed it is kept, and one lookup of that time finds the next purchase of every category.
+    Sequences grow by one category a round. The purchases are stored once, sorted by customer and time. Each round
+    reads them again and follows every candidate from its first category on, so that tasks return
+    only a count for each candidate, and nothing is stored for each customer and sequence. The sequences
+    found, but no purchases, pass through Spark's driver.
     """
     spark = sales.sparkSession
     checkpoint_root(spark)
     bought = sales.select("customer_id", "order_date", "category").distinct().checkpoint()
     least = max(min_customers, min_share * bought.select("customer_id").distinct().count())
-    buyers = bought.groupBy("category").agg(F.count_distinct("customer_id").alias("customers")).where(F.col("customers") >= least)
+    buyers = bought.where("category IS NOT NULL").groupBy("category").agg(F.count_distinct("customer_id").alias("customers"))
     # At most 1 / min_share times as many as the categories an average customer buys.
-    categories = [r.category for r in buyers.orderBy("category").collect()]
-    found = buyers.select(F.array("category").alias("categories"), "customers").checkpoint()
-    if not categories:
-        return found.withColumn("next_share", F.lit(1.0)).limit(0)
-
-    first, following = _next_purchases(bought, categories)
-    following = following.checkpoint()
-    reached = first.select("customer_id", F.array("category").alias("categories"), "reached")
-    rounds = []
-    while not found.isEmpty():
-        longer = _candidates(found)
-        reached = (
-            reached.join(following, ["customer_id", "reached"])
-            .select("customer_id", "categories", F.inline("next"))
-            .where("reached IS NOT NULL")
-            .select("customer_id", F.concat("categories", F.array("category")).alias("categories"), "reached")
-            .join(longer, "categories", "left_semi")
-            .checkpoint()
+    frequent = buyers.where(F.col("customers") >= least).orderBy("category").collect()
+    names = [r.category for r in frequent]
+    found = {(i,): r.customers for i, r in enumerate(frequent)}
+    rows = []
+    if names:
+        number = F.array_position(F.array(*map(F.lit, names)), F.col("category")).cast("int") - 1
+        purchases = (
+            bought.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+            .select("customer_id", F.unix_micros(F.col("order_date").cast("timestamp")).alias("at"), number.alias("category"))
+            .where("category >= 0")
+            .repartition("customer_id").sortWithinPartitions("customer_id", "at").checkpoint()
         )
-        shorter = found.select(F.col("categories").alias("_start"), F.col("customers").alias("_started"))
-        counts = reached.groupBy("categories").agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
-        start = F.slice("categories", 1, F.size("categories") - 1)
-        found = counts.join(shorter, start == F.col("_start")).select(
-            "categories", "customers", (F.col("customers") / F.col("_started")).alias("next_share")
-        ).checkpoint()
-        reached = reached.join(found, "categories", "left_semi")
-        rounds.append(found)
-    return reduce(DataFrame.unionByName, rounds)
-
-
-def _candidates(found: DataFrame) -> DataFrame:
-    """Sequences one longer whose beginning and end are both among those found; no other can have enough customers."""
-    beginning = found.select(F.col("categories").alias("_a"))
-    end = found.select(F.col("categories").alias("_b"))
-    overlap = F.slice("_a", 2, F.size("_a") - 1) == F.slice("_b", 1, F.size("_b") - 1)
-    return beginning.join(end, overlap).select(F.concat("_a", F.slice("_b", -1, 1)).alias("categories"))
-
-
-def _next_purchases(bought: DataFrame, categories: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The first purchase of each category by each customer, and for each time of
-    purchase the next one of every category strictly after it.
-
-    Later purchases of the same day and of later days are looked up apart, so that the history of a customer who
-    buys all the time is split into days, and no task holds more of it than one row per day.
-    """
-    names = [f"_c{i}" for i in range(len(categories))]
-    at = [F.min(F.when(F.col("category") == c, F.col("order_date"))).alias(n) for c, n in zip(categories, names)]
-    times = bought.groupBy("customer_id", utc_date("order_date").alias("day"), "order_date").agg(*at)
-    days = times.groupBy("customer_id", "day").agg(*[F.min(n).alias(n) for n in names])
-
-    def later(*keys: str, by: str):
-        return Window.partitionBy(*keys).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
-
-    same_day, later_days = later("customer_id", "day", by="order_date"), later("customer_id", by="day")
-    coming = days.select("customer_id", "day", *[F.min(n).over(later_days).alias(f"{n}_later") for n in names])
-    today = times.select("customer_id", "day", "order_date", *[F.min(n).over(same_day).alias(n) for n in names])
-    following = today.join(coming, ["customer_id", "day"]).select(
-        "customer_id",
-        F.col("order_date").alias("reached"),
-        F.array(*[
-            F.struct(F.lit(c).alias("category"), F.coalesce(n, f"{n}_later").alias("reached")) for c, n in zip(categories, names)
-        ]).alias("next"),
-    )
-    first = bought.where(F.col("category").isin(categories)).groupBy("customer_id", "category").agg(F.min("order_date").alias("reached"))
-    return first, following
+    steps = []
+    while found:
+        places = {s: i for i, s in enumerate(found)}
+        # Without its first or its last category, a frequent sequence is frequent too.
+        longer = [(*s, c) for s in found for c in range(len(names)) if (*s[1:], c) in found]
+        if not longer:
+            break
+        steps.append(_step(longer, places))
+        counts = _followers(purchases, steps, len(names))
+        shorter, found = found, {s: counts[i] for i, s in enumerate(longer) if counts.get(i, 0) >= least}
+        steps[-1] = _step(found, places)
+        rows += [([names[c] for c in s], n, n / shorter[s[:-1]]) for s, n in found.items()]
+    categories = sales.schema["category"].dataType.simpleString()
+    return spark.createDataFrame(rows, f"categories array<{categories}>, customers long, next_share double")
+
+
+def _step(sequences, places: dict[tuple, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each sequence, the place of all but its last category among the shorter ones, and that category."""
+    return np.array([places[s[:-1]] for s in sequences], int), np.array([s[-1] for s in sequences], int)
+
+
+def _followers(purchases: DataFrame, steps: list, categories: int) -> dict[int, int]:
+    """How many customers follow each sequence of the last step."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(steps[-1][0]), np.int64)
+        together = max(1, CELLS // max(len(last) for _, last in steps))
+        for customer, at, category in _whole_customers(batches):
+            first, following = _next_purchases(customer, at, category, categories)
+            for i in range(0, len(first), together):
+                reached = first[i : i + together]
+                for shorter, last in steps:
+                    reached = following[reached[:, shorter], last]
+                total += (reached < len(customer)).sum(axis=0)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["sequence", "customers"])
+
+    counted = purchases.mapInArrow(count, "sequence long, customers long").groupBy("sequence").agg(F.sum("customers").alias("n"))
+    return {r.sequence: r.n for r in counted.collect()}
+
+
+def _whole_customers(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches, cut between customers."""
+    waiting: list[list[np.ndarray]] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        customer = columns[0]
+        cut = int(np.argmax(customer == customer[-1]))
+        if cut:
+            waiting.append([c[:cut] for c in columns])
+        if waiting and (cut or waiting[-1][0][-1] != customer[-1]):
+            yield [np.concatenate(parts) for parts in zip(*waiting)]
+            waiting = []
+        waiting.append([c[cut:] for c in columns])
+    if waiting:
+        yield [np.concatenate(parts) for parts in zip(*waiting)]
+
+
+def _next_purchases(customer: np.ndarray, at: np.ndarray, category: np.ndarray, categories: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the first purchase of each category by each customer, and for each
+    row those of the next ones at a later time. The number of rows stands for
+    none, and nothing follows it."""
+    n = len(customer)
+    begins = np.append(True, customer[1:] != customer[:-1])
+    moves = begins | np.append(True, at[1:] != at[:-1])
+    person = np.cumsum(begins) - 1
+    later = np.append(np.flatnonzero(moves), n)[np.cumsum(moves)]
+    start, whose = np.append(np.flatnonzero(begins), later), np.append(np.arange(person[-1] + 1), person)
+    found = np.full((len(start) + 1, categories), n, np.int64)
+    for c in range(categories):
+        rows = np.append(np.flatnonzero(category == c), n)
+        row = rows[np.searchsorted(rows, start)]
+        found[:-1, c] = np.where(np.append(person, -1)[row] == whose, row, n)
+    return found[: len(found) - n - 1], found[len(found) - n - 1 :]

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -42,3 +43,14 @@ def test_nothing_frequent(spark):
     schema = "customer_id long, order_date timestamp, category string"
     got = purchase_sequences(spark.createDataFrame([], schema))
     assert got.columns == ["categories", "customers", "next_share"] and got.isEmpty()
+
+
+def test_only_purchases_are_stored_however_long_the_sequences(spark):
+    rows = [(customer, time, "AB"[time % 2]) for customer in range(12) for time in range(6)]
+    sales = spark.createDataFrame(rows, "customer_id long, time long, category string").selectExpr(
+        "customer_id", "timestamp_seconds(time) AS order_date", "category")
+    stored = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(stored.glob("rdd-*"))
+    got = purchase_sequences(sales).collect()
+    assert max(len(r.categories) for r in got) == 6
+    assert len(set(stored.glob("rdd-*")) - before) == 2
