@@ -59,6 +59,16 @@ def finish_merges(spark: SparkSession, path: str) -> None:
             _write_back(spark, staged, path)
 
 
+def _same_blocks(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Current rows in the blocks of incoming ones.
+
+    The semi join on the partition column lets Spark prune the table to those
+    blocks before it is read. Blocks are few; a shuffle by block would bring all rows
+    of one together in a task.
+    """
+    return current.join(F.broadcast(incoming.select(BLOCK).distinct()), BLOCK, "left_semi")
+
+
 def merge_orders(
     spark: SparkSession, path: str, raw_extract: DataFrame, as_of: str | datetime, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -72,9 +82,7 @@ def merge_orders(
         return read_orders_table(spark, path)
     finish_merges(spark, path)
     current = spark.read.parquet(path)
-    # The semi join on the partition column lets Spark prune the table to the
-    # incoming blocks before it is read.
-    touched = current.join(incoming.select(BLOCK).distinct(), BLOCK, "left_semi")
+    touched = _same_blocks(current, incoming)
     kept = touched.join(incoming.select("order_id"), "order_id", "left_anti")
     staged = f"{path}/{STAGED}{uuid.uuid4().hex[:12]}"
     kept.select(*columns, BLOCK).unionByName(incoming.select(*columns, BLOCK)).write.partitionBy(BLOCK).parquet(staged)

@@ -8,7 +8,7 @@ import pytest
 from martforge.model import RAW_SCHEMAS
 from martforge.operators import merge
 from martforge.operators.cleaners import clean_orders
-from martforge.operators.merge import merge_orders, write_orders_table
+from martforge.operators.merge import _same_blocks, merge_orders, write_orders_table
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -54,3 +54,16 @@ def test_a_merge_stopped_while_writing_back_is_completed(spark, tmp_path, monkey
             merge_orders(spark, path, newer, AS_OF, block_size=2)
     got = {r.order_id: r.customer_id for r in merge.read_orders_table(spark, path).collect()}
     assert got == {i: 2 if i in (1, 5) else 1 for i in range(8)}
+
+
+def test_rows_of_a_block_never_meet_in_one_task(spark):
+    current = spark.range(100).selectExpr("id AS order_id", "id DIV 50 AS order_block")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if too large to estimate
+    try:
+        found = _same_blocks(current, current.where("order_id < 50"))
+        assert found.count() == 50
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
