@@ -4,6 +4,7 @@ cleaning will drop with the reason for each."""
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,48 +14,33 @@ from martforge.functions import parse_date, parse_timestamp
 from martforge.model import RAW_SCHEMAS, REPORT_NAMES
 from martforge.operators.cleaning import Rules, as_of_literal
 
-_NUMBER = T.DecimalType(38, 2)
-
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct values, smallest and largest
     value as text, and untidy texts (empty, or with a space or tab at an end).
 
-    Rows become (column, value) pairs that are counted per value first, so a
-    value shared by most rows, NULL included, is combined before the shuffle.
+    Each column is read and counted by itself, so a task holds the different
+    values of one column of its rows, however many columns the table has.
     """
-    fields = df.schema.fields
-    text = {f.name for f in fields if isinstance(f.dataType, T.StringType)}
-    cells = F.explode(F.array(*[
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(None).cast(_NUMBER).alias("number") if f.name in text else F.col(f.name).cast(_NUMBER).alias("number"),
-            F.col(f.name).cast("string").alias("value"),
-        )
-        for f in fields
-    ])).alias("cell")
-    values = df.select(cells).groupBy("cell.column_name", "cell.number", "cell.value").agg(F.count(F.lit(1)).alias("n"))
-    present = F.when(F.col("value").isNotNull(), F.struct("number", "value"))
-    untidy = (F.col("value") == "") | F.col("value").rlike("^[ \t]|[ \t]\\z")
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.min(present)["value"].alias("min_value"),
-        F.max(present)["value"].alias("max_value"),
-        F.sum(F.when(untidy, F.col("n"))).alias("untidy_count"),
-    )
-    # A table without rows still has its columns.
-    columns = df.sparkSession.createDataFrame([(f.name, f.name in text) for f in fields], "column_name string, is_text boolean")
+    return reduce(DataFrame.unionByName, [_profile(df, f, table_name) for f in df.schema.fields])
+
+
+def _profile(df: DataFrame, field: T.StructField, table_name: str) -> DataFrame:
+    """Count per value first: a value shared by most rows, NULL included, is combined before the shuffle."""
+    values = df.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     zero = F.lit(0).cast("long")
-    return columns.join(found, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_count")],
-        "min_value",
-        "max_value",
-        F.when(F.col("is_text"), F.coalesce("untidy_count", zero)).alias("untidy_count"),
-    )
+    untidy = F.lit(None).cast("long")
+    if isinstance(field.dataType, T.StringType):
+        found = (F.col("value") == "") | F.col("value").rlike("^[ \t]|[ \t]\\z")
+        untidy = F.coalesce(F.sum(F.when(found, F.col("n"))), zero)
+    return values.agg(
+        F.coalesce(F.sum("n"), zero).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), zero).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").cast("string").alias("min_value"),
+        F.max("value").cast("string").alias("max_value"),
+        untidy.alias("untidy_count"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def _any(conditions: list[Column]) -> Column:
